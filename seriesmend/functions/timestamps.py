@@ -27,13 +27,13 @@ def parse_local_ampm_ms(c: Column | str, tz: str) -> Column:
         return F.regexp_extract(t, _LOCAL_AMPM, i)
 
     ok = t.rlike(_LOCAL_AMPM)
-    hour12 = part(5).cast("int")
-    minute = part(6).cast("int")
-    second = part(7).cast("int")
+    hour12 = part(5).try_cast("int")
+    minute = part(6).try_cast("int")
+    second = part(7).try_cast("int")
     hour24 = F.when(part(4) == AM_MARKER, hour12 % 12).otherwise(hour12 % 12 + 12)
     in_range = hour12.between(1, 12) & (minute <= 59) & (second <= 59)
     ts = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
+        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
         hour24, minute, second.cast("decimal(16,6)"), F.lit(tz),
     )
     return F.when(ok & in_range, F.unix_millis(ts))

@@ -20,14 +20,14 @@ from seriesmend.session import checkpoint_root
 
 def running_before(
     df: DataFrame,
-    order_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
     weight: Column | None = None,
     partitions: int | None = None,
     out: str = "before",
     total_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` (default 1) over all rows strictly
-    earlier in the global order of ``order_cols``, which must be unique per row.
+    earlier in the global order of ``order_cols``, which must be unique per row (columns may carry ``.desc()``).
     ``total_out`` names an optional column holding the sum over all rows.
     """
     spark = df.sparkSession
@@ -60,6 +60,6 @@ def running_before(
     return joined.drop("_w", "_part", "_local", "_off", "_total")
 
 
-def positions(df: DataFrame, order_cols: Sequence[str], out: str = "pos", partitions: int | None = None) -> DataFrame:
+def positions(df: DataFrame, order_cols: Sequence[str | Column], out: str = "pos", partitions: int | None = None) -> DataFrame:
     """0-based rank of every row in the global order of unique ``order_cols``."""
     return running_before(df, order_cols, None, partitions, out)

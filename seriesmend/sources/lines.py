@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from seriesmend.functions.text import is_blank, strip_carriage_return
 
 
-def scan_lines(lines: DataFrame, header: bool = True, line: str = "line", line_no: str = "line_no") -> DataFrame:
+def scan_lines(
+    lines: DataFrame, header: bool = True, line: str = "line", line_no: str = "line_no", strip_cr: bool = True
+) -> DataFrame:
     """Data lines of a line table; other columns pass through."""
     out = lines
     if header:
         out = out.filter(F.col(line_no) != 1)
-    out = out.withColumn(line, strip_carriage_return(line))
+    if strip_cr:
+        out = out.withColumn(line, strip_carriage_return(line))
     return out.filter(~is_blank(line))
 
 
