@@ -139,3 +139,19 @@ def curate_daily_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_readings_daily_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear curation at one day on the raw, off-grid times."""
     return _curated(spark, data_dir, "linear", step_ms=DAY_MS)
+
+
+def merge_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily upserts by arrival day into the cleaned table; the final table."""
+    from seriesmend.plans.incremental import merge_daily
+    from seriesmend.session import scratch_path
+
+    return merge_daily(_readings(spark, data_dir), scratch_path(spark, "clean-table"))
+
+
+def recurate_touched_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily runs re-curating only the series each day's arrivals touched."""
+    from seriesmend.plans.incremental import recurate_daily
+    from seriesmend.session import scratch_path
+
+    return recurate_daily(_readings(spark, data_dir), scratch_path(spark, "curated-table"), QUARTER_HOUR_MS, "linear", FILL_CONSTANT)
