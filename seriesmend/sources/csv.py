@@ -10,10 +10,12 @@ leading or trailing spaces are written as they are.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 READINGS_CSV_SCHEMA = "device_id STRING, sensor_id INT, timestamp BIGINT, value FLOAT"
 READINGS_CSV_COLUMNS = ("device_id", "sensor_id", "timestamp", "value")
 
+_EMPTY = "\u0001"
 _OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -34,4 +36,9 @@ def write_readings_csv(df: DataFrame, path: str) -> None:
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a readings CSV folder back, header skipped in every file."""
-    return spark.read.schema(READINGS_CSV_SCHEMA).options(**_OPTIONS).option("multiLine", "true").csv(path)
+    # A quoted empty field would read as null, like an unquoted one, because
+    # nullValue is empty; it comes in as U+0001 instead and is mapped back.
+    # U+0001 alone cannot be a device id, which is trimmed of U+0000..U+0020.
+    reader = spark.read.schema(READINGS_CSV_SCHEMA).options(**_OPTIONS).option("emptyValue", _EMPTY)
+    df = reader.option("multiLine", "true").csv(path)
+    return df.withColumn("device_id", F.when(F.col("device_id") == _EMPTY, F.lit("")).otherwise(F.col("device_id")))
