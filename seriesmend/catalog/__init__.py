@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmend.sources.tables import read_table
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of the data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one table of the data folder, spread over the cores if it is one split."""
+    return read_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -1,9 +1,10 @@
 """Text helpers for delimited reading lines.
 
 Java's ``String.trim`` strips every character from U+0000 to U+0020, while
-Spark's ``trim`` only strips spaces, so trimming is a regular expression here.
-Patterns end in ``\\z`` rather than ``$``: Java's ``$`` also matches before a
-final line terminator such as U+0085, which would accept text it should not.
+Spark's one-argument ``trim`` only strips spaces, so trimming names that
+character set explicitly. Everything here avoids regular expressions: they
+run per row and, once Catalyst inlines a projection into a pushed-down
+filter, several times per row.
 """
 
 from __future__ import annotations
@@ -14,10 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000..U+0020, the set Java's String.trim removes at both ends.
-_BLANK_EDGES = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
-_ONLY_BLANK = r"\A[\x00-\x20]*\z"
-# A whole field of decimal digits with an optional sign, as Integer.parseInt takes.
-_INTEGER = r"\A[+-]?[0-9]+\z"
+BLANK_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -26,17 +24,18 @@ def _col(c: Column | str) -> Column:
 
 def strip_blank(c: Column | str) -> Column:
     """Remove characters U+0000..U+0020 at both ends; U+00A0 and U+3000 stay."""
-    return F.regexp_replace(_col(c), _BLANK_EDGES, "")
+    return F.trim(_col(c), F.lit(BLANK_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
     """True when the text is empty or made only of characters U+0000..U+0020."""
-    return _col(c).rlike(_ONLY_BLANK)
+    return strip_blank(c) == ""
 
 
 def strip_carriage_return(c: Column | str) -> Column:
     """Drop one trailing U+000D, left behind by files written with CRLF."""
-    return F.regexp_replace(_col(c), r"\r\z", "")
+    x = _col(c)
+    return F.when(x.endswith("\r"), F.left(x, F.length(x) - 1)).otherwise(x)
 
 
 def split_fields(c: Column | str, sep: str = ",") -> Column:
@@ -49,10 +48,19 @@ def field(fields: Column, pos: int) -> Column:
     return F.get(fields, pos)
 
 
+def _is_digit(ch: Column) -> Column:
+    return ch.between("0", "9")
+
+
 def _strict(c: Column, type_name: str) -> Column:
-    # The pattern forbids spaces, points and exponents that a cast would accept;
-    # try_cast then turns values out of range into null.
-    return F.when(c.rlike(_INTEGER), c.try_cast(type_name))
+    # try_cast takes an optional sign and ASCII digits, also trims blanks at the
+    # ends and refuses points, exponents and out-of-range values. Requiring a
+    # digit or sign first and a digit last leaves nothing to trim, so what is
+    # accepted is exactly a sign and digits, untrimmed.
+    first = F.substring(c, 1, 1)
+    last = F.substring(c, -1, 1)
+    shape = (_is_digit(first) | first.isin("+", "-")) & _is_digit(last)
+    return F.when(shape, c.try_cast(type_name))
 
 
 def strict_int(c: Column | str) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from seriesmend.functions.text import _col, strip_blank
 
 # Plain decimal text, the forms Float.parseFloat takes without suffixes or hex.
+# ``\z`` rather than ``$``: Java's ``$`` also matches before a final line
+# terminator such as U+0085.
 DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Java's spellings of the special float values, case-sensitive.
 SPECIAL_VALUES = ("NaN", "Infinity", "+Infinity", "-Infinity")

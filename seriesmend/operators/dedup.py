@@ -28,6 +28,11 @@ def first_arrival(
     file and line of a landed line).
     """
     carried = [c for c in list(order_by) + list(keep) if c not in keys]
+    if len(order_by) == 1:
+        # min and min_by keep fixed-width buffers, so Spark can hash-aggregate.
+        (o,) = order_by
+        aggs = [F.min(o).alias(o)] + [F.min_by(c, o).alias(c) for c in carried if c != o]
+        return df.groupBy(*keys).agg(*aggs).select(*keys, *carried)
     winner = F.min(F.struct(*[F.col(c) for c in carried])).alias("_first")
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in carried])
 

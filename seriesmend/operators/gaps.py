@@ -150,7 +150,13 @@ def annotate_gaps(
         raise ValueError(f"unknown gap kinds {sorted(unknown)}")
     width = bucket_ms or step_ms * _BLOCK
     t = F.col(time)
-    base = df.select(*series, time, value, *carry).withColumn("_b", _floor_div(t, width))
+    # Rows without a full key are not readings. Saying so explicitly makes the
+    # row and summary branches below identical, so they share one shuffle.
+    keyed = F.col(time).isNotNull()
+    for c in series:
+        keyed = keyed & F.col(c).isNotNull()
+    base = df.select(*series, time, value, *carry).filter(keyed).withColumn("_b", _floor_div(t, width))
+    base = base.filter(F.col("_b").isNotNull())
     point = F.when(F.col(value).isNotNull(), F.struct(t.alias("t"), F.col(value).alias("v")))
 
     in_bucket = Window.partitionBy(*series, "_b").orderBy(time)

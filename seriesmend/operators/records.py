@@ -60,18 +60,23 @@ def parse_records(df: DataFrame, layout: Layout = DEFAULT_LAYOUT, sep: str = ","
         .when(sensor.isNull(), F.lit("bad_sensor"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
     )
-    return with_fields.select(
-        *df.columns,
+    parsed = F.struct(
         strip_blank(field(f, layout.device)).alias("device_id"),
         sensor.alias("sensor_id"),
         ts.alias("ts_ms"),
         field(f, layout.value).alias("value_text"),
         reason.alias("reason"),
     )
+    # The fields come out of a one-row generator: Catalyst cannot push filters
+    # on generated columns below it, so a later "accepted" filter does not copy
+    # the parsing into the scan's filter, and each line is parsed once.
+    return with_fields.select(*df.columns, F.inline(F.array(parsed)))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reason").isNull())
+    """Records whose key parsed. Testing the key columns (null exactly when a
+    check fails) keeps the filter small after Catalyst pushes it to the scan."""
+    return parsed.filter(F.col("device_id").isNotNull() & F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull())
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
