@@ -31,6 +31,8 @@ CASES = {
     "curate_readings_previous": (readings.curate_readings_previous, readings_sql.CURATE_READINGS_PREVIOUS_SQL),
     "curate_readings_linear": (readings.curate_readings_linear, readings_sql.CURATE_READINGS_LINEAR_SQL),
     "curate_readings_constant": (readings.curate_readings_constant, readings_sql.CURATE_READINGS_CONSTANT_SQL),
+    "merge_clean_readings": (readings.merge_clean_readings, readings_sql.CLEAN_READINGS_SQL),
+    "recurate_touched_series": (readings.recurate_touched_series, readings_sql.CURATE_READINGS_LINEAR_SQL),
     "fill_constant": (readings.fill_constant, readings_sql.FILL_CONSTANT_SQL),
     "fill_previous": (readings.fill_previous, readings_sql.FILL_PREVIOUS_SQL),
     "fill_linear": (readings.fill_linear, readings_sql.FILL_LINEAR_SQL),
