@@ -129,6 +129,20 @@ def gap_counts_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.gap_counts(annotated_readings(_readings(spark, data_dir), QUARTER_HOUR_MS))
 
 
+# Cadences the fill-sizing report compares: 5, 15 and 60 minutes.
+REPORT_CADENCES_MS = (300_000, 900_000, 3_600_000)
+
+
+def reading_gaps_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, UTC day and cadence: valid readings and the rows each gap kind would add.
+
+    Sizes a fill before running it, so a cadence can be picked by the output it
+    would produce. Counts come from the gap annotation; no row is generated.
+    Rows added by a gap count on the day of the reading that closes it.
+    """
+    return gaps.gap_counts_by_day(dedup.clean_readings(_readings(spark, data_dir)), REPORT_CADENCES_MS)
+
+
 def curate_daily_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings floored to the UTC day, then curated linearly at one day."""
     r = _readings(spark, data_dir)

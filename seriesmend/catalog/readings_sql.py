@@ -166,3 +166,18 @@ SELECT device_id, sensor_id,
   CAST(coalesce(sum(CASE WHEN kind = 'all_invalid' THEN n END), 0) AS BIGINT) AS all_invalid
 FROM ({gap_rows_sql(_CLEAN, QUARTER_HOUR_MS)}) GROUP BY device_id, sensor_id
 """
+
+# Per device, UTC day of the closing reading and cadence (5, 15, 60 minutes).
+READING_GAPS_REPORT_SQL = " UNION ALL ".join(
+    f"""
+SELECT device_id, DATE '1970-01-01' + CAST(floor(ts_ms / 86400000.0) AS INTEGER) AS day,
+  CAST({step} AS BIGINT) AS cadence_ms,
+  CAST(count(value) AS BIGINT) AS observed,
+  CAST(coalesce(sum(CASE WHEN kind = 'interior' THEN n END), 0) AS BIGINT) AS interior,
+  CAST(coalesce(sum(CASE WHEN kind = 'leading' THEN n END), 0) AS BIGINT) AS leading,
+  CAST(coalesce(sum(CASE WHEN kind = 'trailing' THEN n END), 0) AS BIGINT) AS trailing,
+  CAST(coalesce(sum(CASE WHEN kind = 'all_invalid' THEN n END), 0) AS BIGINT) AS all_invalid
+FROM ({gap_rows_sql(_CLEAN, step)}) GROUP BY 1, 2, 3
+"""
+    for step in (300_000, 900_000, 3_600_000)
+)

@@ -10,7 +10,7 @@ from seriesmend.functions.text import (
     strict_bigint,
 )
 from seriesmend.functions.values import parse_float32, float32_valid
-from seriesmend.functions.timestamps import parse_local_ampm_ms
+from seriesmend.functions.timestamps import parse_local_ampm_ms, utc_day
 
 __all__ = [
     "is_blank",
@@ -23,4 +23,5 @@ __all__ = [
     "parse_float32",
     "float32_valid",
     "parse_local_ampm_ms",
+    "utc_day",
 ]

@@ -1,4 +1,6 @@
-"""Local date-time text with Chinese AM/PM markers, as meter exports write it.
+"""Timestamps: UTC days of epoch milliseconds, and local AM/PM date-time text.
+
+Meter exports write local date-times with Chinese AM/PM markers.
 
 ``2015-2-27 上午12:00:00`` is midnight: 上午 marks the morning (AM) and 下午 the
 afternoon (PM) on a 12-hour clock. Spark's pattern parser refuses one-digit
@@ -37,3 +39,12 @@ def parse_local_ampm_ms(c: Column | str, tz: str) -> Column:
         hour24, minute, second.cast("decimal(16,6)"), F.lit(tz),
     )
     return F.when(ok & in_range, F.unix_millis(ts))
+
+
+DAY_MS = 86_400_000
+
+
+def utc_day(ms: Column | str) -> Column:
+    """UTC calendar date of epoch milliseconds; times before 1970 fall on the earlier day."""
+    m = _col(ms)
+    return F.date_from_unix_date(((m - F.pmod(m, F.lit(DAY_MS))) / F.lit(DAY_MS)).cast("int"))

@@ -31,6 +31,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmend.functions.timestamps import utc_day
+
 KINDS = ("interior", "leading", "trailing", "all_invalid")
 # Fill rows are generated in blocks so that no array grows with the gap size.
 _BLOCK = 4096
@@ -290,3 +292,30 @@ def gap_counts(annotated: DataFrame, series: Sequence[str] = ("device_id", "sens
 
     observed = F.sum(F.col("value").isNotNull().cast("long")).alias("observed")
     return annotated.groupBy(*series).agg(observed, *[added(k) for k in KINDS])
+
+
+def gap_counts_by_day(
+    clean: DataFrame,
+    cadences_ms: Sequence[int],
+    by: Sequence[str] = ("device_id",),
+    series: Sequence[str] = ("device_id", "sensor_id"),
+    time: str = "ts_ms",
+    value: str = "value",
+) -> DataFrame:
+    """Per ``by`` columns, UTC day and cadence: valid rows and rows added per kind.
+
+    ``clean`` holds one row per (series, time). Each cadence is annotated on
+    its own, then all are counted in one aggregate, so the whole report is a
+    single grouped job that generates no fill rows. Rows a gap adds count on
+    the day of the row that closes it.
+    """
+    per_cadence = [
+        annotate_gaps(clean, step, series=series, time=time, value=value)
+        .withColumn("day", utc_day(time))
+        .withColumn("cadence_ms", F.lit(step).cast("long"))
+        for step in cadences_ms
+    ]
+    annotated = per_cadence[0]
+    for more in per_cadence[1:]:
+        annotated = annotated.unionByName(more)
+    return gap_counts(annotated, series=(*by, "day", "cadence_ms"))

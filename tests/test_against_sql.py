@@ -41,6 +41,7 @@ CASES = {
     "fill_all_invalid": (readings.fill_all_invalid, readings_sql.FILL_ALL_INVALID_SQL),
     "find_gaps": (readings.find_gaps, readings_sql.FIND_GAPS_SQL),
     "gap_counts_by_series": (readings.gap_counts_by_series, readings_sql.GAP_COUNTS_BY_SERIES_SQL),
+    "reading_gaps_report": (readings.reading_gaps_report, readings_sql.READING_GAPS_REPORT_SQL),
     "curate_daily_truncated": (readings.curate_daily_truncated, readings_sql.CURATE_DAILY_TRUNCATED_SQL),
     "curate_readings_daily_raw": (readings.curate_readings_daily_raw, readings_sql.CURATE_READINGS_DAILY_RAW_SQL),
     "scan_delimited": (lines.scan_delimited, lines_sql.SCAN_DELIMITED_SQL),
