@@ -157,8 +157,10 @@ def annotate_gaps(
     keyed = F.col(time).isNotNull()
     for c in series:
         keyed = keyed & F.col(c).isNotNull()
-    base = df.select(*series, time, value, *carry).filter(keyed).withColumn("_b", _floor_div(t, width))
-    base = base.filter(F.col("_b").isNotNull())
+    # The bucket of a non-null time is never null; coalesce says so to Catalyst,
+    # which then infers no bucket filter below the input, so inputs annotated
+    # at several widths keep one identical plan (and one shared shuffle).
+    base = df.select(*series, time, value, *carry).filter(keyed).withColumn("_b", F.coalesce(_floor_div(t, width), F.lit(0).cast("long")))
     point = F.when(F.col(value).isNotNull(), F.struct(t.alias("t"), F.col(value).alias("v")))
 
     in_bucket = Window.partitionBy(*series, "_b").orderBy(time)
