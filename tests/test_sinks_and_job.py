@@ -7,7 +7,9 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from seriesmend.catalog import exports
 from seriesmend.plans import splitter
 from seriesmend.plans.job import run_job
 from seriesmend.sources.csv import read_readings_csv, write_readings_csv
@@ -124,3 +126,14 @@ def test_chunk_files_have_header_and_bound(spark, tmp_dir):
         assert lines[0] == "no,attr" and 1 <= len(lines) - 1 <= 1000
     back = splitter.read_chunks(spark, path)
     assert back.count() == 2503
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chunk_files_read_back_as_the_split(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    split = exports.split_outlet_export(spark, data_dir)
+    back = exports.sink_chunked(spark, data_dir)
+    want = split.select("attribute", "chunk", (F.col("pos") - F.col("chunk") * 1000 + 1).cast("int").alias("row_in_file"), "line")
+    assert back.count() == split.count() > 0
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    assert back.groupBy("attribute", "chunk").agg(F.max("row_in_file").alias("m")).filter("m > 1000").count() == 0
