@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from seriesmend.llm.byte_pairs import BytePairCodec, token_count
 from seriesmend.llm.decontamination import find_leaks
+from seriesmend.llm.digests import byte_information, fingerprint, likeness
 from seriesmend.llm.lines import drop_common_lines
+from seriesmend.llm.neighbours import with_next_text
+from seriesmend.llm.personal_data import KINDS, find_personal_data
+from seriesmend.llm.quality import rate_documents
+from seriesmend.llm.repeats import drop_repeated_bytes, drop_repeated_words
 from seriesmend.llm.simhash import near_duplicates
 from seriesmend.llm.toxicity import fit_toxicity
 
@@ -28,6 +33,31 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(documents_of(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without words in passages of 35 words that stand elsewhere too, as counts and a digest."""
+    kept = drop_repeated_words(documents_of(spark, data_dir), words=35)
+    return kept.select("doc_id", "n_words", "n_removed", sha256("kept").alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without bytes in strings of 200 bytes that stand elsewhere too, as counts and a digest."""
+    kept = drop_repeated_bytes(documents_of(spark, data_dir), length=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", sha256("kept").alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: spans found per kind, those that are not disguised as a digest, and all as text."""
+    found = documents_of(spark, data_dir).select("doc_id", find_personal_data().alias("found"))
+
+    def listed(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size("found") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    plain = F.sha2(listed(F.filter("found", lambda s: s["plain"])), 256)
+    return found.select("doc_id", *counts, plain.alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learnt from three quarters of the labels.
 
@@ -40,12 +70,40 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with those of an edited copy and of the next document.
+
+    The edited copy ends with the beginning of the next document instead of its own second half.
+    """
+    documents = documents_of(spark, data_dir)
+    information = byte_information(documents)
+    texts = with_next_text(documents).withColumn("text", F.coalesce("text", F.lit("")))
+    n_chars = F.length("text").cast("long")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next_text"), F.lit(1), half))
+    marked = texts.withColumn("edited", edited).select(
+        "doc_id",
+        n_chars.alias("n_chars"),
+        sha256("edited").alias("edited_sha256"),
+        fingerprint(spark, information).alias("fingerprint"),
+        fingerprint(spark, information, "edited").alias("edited_fingerprint"),
+        fingerprint(spark, information, "next_text").alias("next_fingerprint"),
+    )
+    near = {"near_edited": likeness("fingerprint", "edited_fingerprint"), "near_next": likeness("fingerprint", "next_fingerprint")}
+    return marked.withColumns(near).drop("next_fingerprint")
+
+
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that ten or more documents share, as counts and a digest."""
     kept = drop_common_lines(documents_of(spark, data_dir).select("doc_id", "text"), min_documents=10)
     return kept.select("doc_id", "n_lines", "n_dropped", sha256("text").alias("kept_sha256"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality from its text, its source and its language there, and whether to keep it."""
+    return rate_documents(documents_of(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and its group of near copies, named by the smallest doc_id."""
     found = near_duplicates(documents_of(spark, data_dir), shingle_words=3, max_bits=3)
