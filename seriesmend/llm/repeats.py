@@ -150,39 +150,35 @@ def _single_windows(codes: Callable, length: int) -> Callable:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for key, text, edges in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
-                hashed = Windows(codes(text))
+            for key, text, edges in zip(*(batch.column(name).to_pylist() for name in ("key", "text", "edges"))):
+                hashed = Windows(codes(text.encode()))
                 for edge in edges:
                     starts = np.arange(edge["start"], edge["start"] + edge["n"])
-                    parts.append((np.full(len(starts), key), np.full(len(starts), edge["anchor"]), hashed.at(starts, length), starts, np.full(len(starts), edge["copies"])))
-            key, anchor, window, start, copies = _joined(parts, (np.zeros(0, np.int64),) * 5)
-            yield _batch(key=key, anchor=anchor, window=window, start=start, copies=copies)
+                    parts.append((np.full(len(starts), key), hashed.at(starts, length), starts, np.full(len(starts), edge["copies"])))
+            key, window, start, copies = _joined(parts, (np.zeros(0, np.int64),) * 4)
+            yield _batch(key=key, window=window, start=start, copies=copies)
 
     return windows
 
 
 def repeated_windows(texts: DataFrame, codes: Callable, length: int, cell_bits: int = CELL_BITS) -> DataFrame:
-    """Where in each text (key, text) windows stand that also start elsewhere: key and spans (start, n windows)."""
+    """Where in each text (key, text and others) windows stand that also start elsewhere: key and spans (start, n windows)."""
     spark = texts.sparkSession
     repeated = spark.sparkContext.broadcast(_repeated_cells(texts, codes, length, cell_bits))
     folder = scratch_path(spark, "runs")
-    texts.mapInArrow(_likely_runs(codes, length, repeated, cell_bits), "key long, anchor long, run long, start long, n long").write.parquet(folder)
+    texts.select("key", "text").mapInArrow(_likely_runs(codes, length, repeated, cell_bits), "key long, anchor long, run long, start long, n long").write.parquet(folder)
     found = spark.read.parquet(folder)
 
-    one = F.struct("key", "start", "n")
-    kinds = found.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min("key").alias("key"))
+    first = F.min("key").alias("key"), F.min_by("start", "key").alias("start"), F.min("n").alias("n")
+    kinds = found.groupBy("anchor", "run").agg(F.count("*").alias("copies"), *first)
     whole = found.join(kinds.where("copies > 1").select("anchor", "run"), ["anchor", "run"]).select("key", "start", "n")
 
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    parted = found.join(kinds.join(mixed, "anchor"), ["anchor", "run", "key"]).groupBy("anchor", "run").agg(F.min(one).alias("one"), F.max("copies").alias("copies"))
-    edges = parted.select("one.*", "anchor", "copies").groupBy("key").agg(F.collect_list(F.struct("start", "n", "anchor", "copies")).alias("edges"))
-    opened = texts.join(edges, "key").select("key", "text", "edges")
-    windows = opened.mapInArrow(_single_windows(codes, length), "key long, anchor long, window long, start long, copies long")
-    folder = scratch_path(spark, "windows")
-    windows.write.parquet(folder)
-    windows = spark.read.parquet(folder)
-    twice = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("places")).where("places > 1").select("anchor", "window")
-    single = windows.where("copies = 1").join(twice, ["anchor", "window"]).select("key", "start", F.lit(1).cast("long").alias("n"))
+    edges = kinds.join(mixed, "anchor").groupBy("key").agg(F.collect_list(F.struct("start", "n", "copies")).alias("edges"))
+    # All columns of the texts are handed on, here and by the caller, so that they are shuffled once for both.
+    windows = texts.join(edges, "key").mapInArrow(_single_windows(codes, length), "key long, window long, start long, copies long")
+    twice = windows.groupBy("window").agg(F.sum("copies").alias("places")).where("places > 1").select("window")
+    single = windows.where("copies = 1").join(twice, "window").select("key", "start", F.lit(1).cast("long").alias("n"))
     return whole.union(single).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
 
 
@@ -199,7 +195,7 @@ def _covered(size: int, spans: list[dict] | None, length: int) -> np.ndarray:
 def _without_repeats(documents: DataFrame, codes: Callable, length: int, cut: Callable, result: str, cell_bits: int) -> DataFrame:
     """Join each document with its repeated windows and let ``cut`` make the result columns."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
-    spans = repeated_windows(texts.select("key", "text"), codes, length, cell_bits)
+    spans = repeated_windows(texts, codes, length, cell_bits)
 
     @F.arrow_udf(result)
     def shortened(text: pa.Array, found: pa.Array) -> pa.Array:
