@@ -51,7 +51,7 @@ def split_export(spark: SparkSession, decoded: DataFrame, out_dir: str) -> DataF
     scanned = scan_lines(decoded, strip_cr=False).select("file_path", "line_no", "line")
     kept, short = splitter.split_rows(scanned, POLLUTANT_FIELD, INPUT_ORDER, CHUNK_ROWS)
     splitter.write_chunks(kept, f"{out_dir}/chunks", export_header(decoded))
-    short.select("file_path", "line_no", "line").write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    short.select("file_path", "line_no", "line").write.parquet(f"{out_dir}/set_aside")
     return kept.select("attribute", "chunk", "pos", "line")
 
 
@@ -62,7 +62,7 @@ def split_outlet_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole lines routed to one folder per pollutant, read back."""
-    kept, _ = _split(spark, data_dir)
+    kept, _ = splitter.route_rows(scan_encoded(spark, data_dir), POLLUTANT_FIELD)
     path = scratch_path(spark, "by-attribute")
     splitter.write_by_attribute(kept, path)
     return splitter.read_by_attribute(spark, path)

@@ -88,9 +88,9 @@ def ingest_lines(parsed: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = parsed.sparkSession
     rows = records.accepted(parsed).select("line_id", "received_at", "device_id", "sensor_id", "ts_ms", "value_text")
-    rows.write.mode("overwrite").parquet(f"{out_dir}/readings")
+    rows.write.parquet(f"{out_dir}/readings")
     quarantine = records.rejected(parsed).select("file_path", "line_no", "line", "reason")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine.write.parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/readings")
 
 

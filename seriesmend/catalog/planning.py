@@ -64,15 +64,17 @@ def approx_range_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned readings with their rank by device bytes, sensor and time."""
+    """Cleaned readings with their rank by device bytes, sensor and time; a device never spans two parts."""
     clean = clean_readings(_readings(spark, data_dir)).select("device_id", "sensor_id", "ts_ms", "value")
-    return positions(clean, ["device_id", "sensor_id", "ts_ms"])
+    return positions(clean, ["device_id", "sensor_id", "ts_ms"], keep_together=1)
 
 
 def sort_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned readings with their rank by sensor, device bytes and time."""
+    """Cleaned readings with their rank by sensor, device bytes and time, in parts cut by device and sorted by rank."""
     clean = clean_readings(_readings(spark, data_dir)).select("device_id", "sensor_id", "ts_ms", "value")
-    return positions(clean, ["sensor_id", "device_id", "ts_ms"])
+    ranked = positions(clean, ["sensor_id", "device_id", "ts_ms"])
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return ranked.repartitionByRange(parts, "device_id").sortWithinPartitions("pos")
 
 
 def sample_head(spark: SparkSession, data_dir: str) -> DataFrame:

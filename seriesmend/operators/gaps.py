@@ -150,7 +150,8 @@ def annotate_gaps(
     unknown = set(kinds) - set(KINDS)
     if unknown:
         raise ValueError(f"unknown gap kinds {sorted(unknown)}")
-    width = bucket_ms or step_ms * _BLOCK
+    # A week at most, so that a coarse cadence does not put a whole dense series into one window group.
+    width = bucket_ms or min(step_ms * _BLOCK, 7 * 86_400_000)
     t = F.col(time)
     # Rows without a full key are not readings. Saying so explicitly makes the
     # row and summary branches below identical, so they share one shuffle.

@@ -88,9 +88,9 @@ def approx_range_boundaries(df: DataFrame, key: str, ranges: int, id_col: str, s
         return df.sparkSession.createDataFrame([], "cut string, range_no int")
     rate = min(1.0, sample_rows / n)
     u = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 52)).cast("double") / float(1 << 52))
-    sample = df.filter(u < rate) if rate < 1.0 else df
+    sample = df.filter(u < rate)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    return cuts_from_counts(counts, key, "_c", ranges, exact_order=rate >= 1.0)
+    return cuts_from_counts(counts, key, "_c", ranges, exact_order=False)
 
 
 def order_readings(df: DataFrame, order: str = "device", partitions: int | None = None,

@@ -60,6 +60,23 @@ def running_before(
     return joined.drop("_w", "_part", "_local", "_off", "_total")
 
 
-def positions(df: DataFrame, order_cols: Sequence[str | Column], out: str = "pos", partitions: int | None = None) -> DataFrame:
-    """0-based rank of every row in the global order of unique ``order_cols``."""
-    return running_before(df, order_cols, None, partitions, out)
+def positions(
+    df: DataFrame, order_cols: Sequence[str | Column], out: str = "pos", partitions: int | None = None, keep_together: int | None = None
+) -> DataFrame:
+    """0-based rank of every row in the global order of unique ``order_cols``.
+
+    The result's partitions follow that order, and so do the rows in each. Rows
+    that agree on the first ``keep_together`` order columns share a partition.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *order_cols[:keep_together]).sortWithinPartitions(*order_cols)
+    # The generated id holds the partition above bit 33 and the row's place in it below.
+    placed = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright("_id", 33)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: at most n_parts rows, so one task orders them and broadcasting is bounded.
+    offsets = placed.groupBy(part.alias("_part")).count().select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    joined = placed.join(F.broadcast(offsets), part == F.col("_part"))
+    return joined.withColumn(out, F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1)).drop("_id", "_part", "_before")

@@ -47,7 +47,7 @@ class JobOptions:
     order: str = "device"
     partitions: int | None = None
 
-    def check(self, input_path: str | None = None) -> None:
+    def check(self) -> None:
         if not self.output_path:
             raise ValueError("output_path is required")
         if self.order not in ("device", "sensor"):
@@ -61,21 +61,21 @@ class JobOptions:
         if self.fill:
             _check_step(self.step_ms)
             fill_rule(self.method, self.constant)
-        for other in filter(None, [input_path, self.rejects_path]):
-            if _overlap(other, self.output_path):
-                raise ValueError(f"paths overlap: {other!r} and {self.output_path!r}")
-        if input_path and self.rejects_path and _overlap(input_path, self.rejects_path):
-            raise ValueError(f"paths overlap: {input_path!r} and {self.rejects_path!r}")
 
 
-def _norm(p: str) -> str:
-    p = p[len("file:"):] if p.startswith("file:") else p
-    return p.rstrip("/") + "/"
+def _resolved(spark: SparkSession, path: str) -> str:
+    """The path as its file system names it, with scheme and without ``//`` or ``..``."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(named).toString().rstrip("/") + "/"
 
 
-def _overlap(a: str, b: str) -> bool:
-    x, y = _norm(a), _norm(b)
-    return x.startswith(y) or y.startswith(x)
+def check_paths(spark: SparkSession, inputs: list[str], output_path: str, rejects_path: str) -> None:
+    """Refuse an output inside, above or at an input or another output."""
+    output, rejects = _resolved(spark, output_path), _resolved(spark, rejects_path)
+    folders = {_resolved(spark, path) for path in inputs}
+    for a, b in [(output, rejects), *((path, out) for path in folders for out in (output, rejects))]:
+        if a.startswith(b) or b.startswith(a):
+            raise ValueError(f"paths overlap: {a!r} and {b!r}")
 
 
 @dataclass(frozen=True)
@@ -113,15 +113,19 @@ def run_job(
     input_path: str | None = None,
     **options,
 ) -> JobResult:
-    """Run the job over a line table or the landed files under ``input_path``."""
+    """Run the job over a line table or the landed files under ``input_path``.
+
+    The output and rejects folders must be new: nothing that exists is replaced.
+    """
     opts = JobOptions(**options)
     if (lines is None) == (input_path is None):
         raise ValueError("give exactly one of lines or input_path")
-    opts.check(input_path)
+    opts.check()
+    rejects_path = opts.rejects_path or opts.output_path.rstrip("/") + "-rejects"
+    check_paths(spark, [input_path] if lines is None else lines.inputFiles(), opts.output_path, rejects_path)
     if lines is None:
         lines = read_landed_files(spark, input_path, opts.encoding)
-    rejects_path = opts.rejects_path or opts.output_path.rstrip("/") + "-rejects"
     ordered, rejects = job_rows(lines, opts)
-    rejects.write.mode("overwrite").parquet(rejects_path)
+    rejects.write.parquet(rejects_path)
     write_readings_csv(ordered, opts.output_path)
     return JobResult(opts.output_path, rejects_path)

@@ -37,18 +37,22 @@ def with_attribute(lines: DataFrame, position: int, sep: str = ",", line: str =
     return lines.withColumn("fields", F.size(f)).withColumn("attribute", field(f, position))
 
 
+def route_rows(lines: DataFrame, position: int, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """(kept, set_aside): lines with their attribute, and lines too short to have one."""
+    tagged = with_attribute(lines, position, sep)
+    return tagged.filter(F.col("fields") > position), tagged.filter(F.col("fields") <= position)
+
+
 def split_rows(lines: DataFrame, position: int, order_by: Sequence[str], chunk_rows: int = 1000, sep: str = ","):
     """(kept, set_aside): kept lines numbered per attribute; short lines set aside."""
-    tagged = with_attribute(lines, position, sep)
-    kept = tagged.filter(F.col("fields") > position)
-    short = tagged.filter(F.col("fields") <= position)
+    kept, short = route_rows(lines, position, sep)
     return number_chunks(kept, "attribute", order_by, chunk_rows), short
 
 
 def write_by_attribute(rows: DataFrame, path: str, line: str = "line") -> None:
     """One folder per attribute holding its lines, whole and unchanged."""
     out = rows.select(folder_key(F.col("attribute")).alias(ATTRIBUTE_DIR), F.col(line).alias("value"))
-    out.write.mode("overwrite").partitionBy(ATTRIBUTE_DIR).text(path)
+    out.write.partitionBy(ATTRIBUTE_DIR).text(path, lineSep="\n")
 
 
 def write_chunks(numbered: DataFrame, path: str, header: str | None, line: str = "line") -> None:
@@ -65,12 +69,12 @@ def write_chunks(numbered: DataFrame, path: str, header: str | None, line: str =
         body = body.unionByName(heads)
     keyed = body.select(folder_key(F.col("attribute")).alias(ATTRIBUTE_DIR), F.col("chunk").alias(CHUNK_DIR), "pos", "value")
     keyed = keyed.repartition(ATTRIBUTE_DIR, CHUNK_DIR).sortWithinPartitions(ATTRIBUTE_DIR, CHUNK_DIR, "pos")
-    keyed.drop("pos").write.mode("overwrite").partitionBy(ATTRIBUTE_DIR, CHUNK_DIR).text(path)
+    keyed.drop("pos").write.partitionBy(ATTRIBUTE_DIR, CHUNK_DIR).text(path, lineSep="\n")
 
 
 def read_by_attribute(spark, path: str) -> DataFrame:
     """Lines written by ``write_by_attribute``, the attribute recovered from folders."""
-    t = spark.read.text(path).select(F.col("_metadata.file_path").alias("_p"), "value")
+    t = spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("_p"), "value")
     return t.select(attribute_from_path(F.col("_p")).alias("attribute"), F.col("value").alias("line"))
 
 

@@ -30,8 +30,8 @@ _OPTIONS = {
 
 
 def write_readings_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with the readings as CSV parts, one part per partition."""
-    df.select(*READINGS_CSV_COLUMNS).write.mode("overwrite").options(**_OPTIONS).csv(path)
+    """Write the readings as CSV parts to a new folder, one part per partition."""
+    df.select(*READINGS_CSV_COLUMNS).write.options(**_OPTIONS).csv(path)
 
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
