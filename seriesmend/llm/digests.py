@@ -10,6 +10,7 @@ one after every 160, and two chains are compared by the bits they share beyond c
 from __future__ import annotations
 
 import base64
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,9 +40,8 @@ def _pairs(text: bytes) -> np.ndarray:
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << 16, np.int64)
     for batch in batches:
-        texts = utf8(batch.column(0))
-        for at in range(0, len(texts), 256):
-            counts += np.bincount(_pairs(b"\n".join(texts[at : at + 256])), minlength=1 << 16)
+        for texts in itertools.batched(utf8(batch.column(0)), 256):
+            counts += np.bincount(_pairs(b"\n".join(texts)), minlength=1 << 16)
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["pair", "n"])
 
@@ -116,12 +116,22 @@ def fingerprint(spark: SparkSession, information: np.ndarray, text: str = "text"
     return digests.asNondeterministic()(F.col(text))
 
 
-def likeness(a: str, b: str) -> Column:
-    """Likeness from 0 to 1 of two columns of fingerprints."""
+def compare(spark: SparkSession, information: np.ndarray, text: str, others: list[str]) -> Column:
+    """Fingerprints of a text and of other texts in its row, and how like its own the others are.
 
-    @F.arrow_udf("double")
-    def compared(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = zip(utf8(left), utf8(right))
-        return pa.array([likeness_of(base64.b64decode(x), base64.b64decode(y)) for x, y in pairs], pa.float64())
+    One struct: fingerprint, and others as an array of (fingerprint, likeness from
+    0 to 1) in the order given. Doing both at once needs one Python worker per task.
+    """
+    shared = spark.sparkContext.broadcast(information)
 
-    return compared.asNondeterministic()(F.col(a), F.col(b))
+    @F.arrow_udf("struct<fingerprint:string,others:array<struct<fingerprint:string,likeness:double>>>")
+    def compared(columns: pa.Array) -> pa.Array:
+        rows = []
+        for own, *rest in zip(*(utf8(column) for column in columns.flatten())):
+            mark = digest(own, shared.value)
+            marks = [digest(other, shared.value) for other in rest]
+            rows.append({"fingerprint": base64.b64encode(mark), "others": [{"fingerprint": base64.b64encode(m), "likeness": likeness_of(mark, m)} for m in marks]})
+        pair = pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())])
+        return pa.array(rows, pa.struct([("fingerprint", pa.string()), ("others", pa.list_(pair))]))
+
+    return compared.asNondeterministic()(F.struct(text, *others))

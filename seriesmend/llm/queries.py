@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmend.llm.byte_pairs import BytePairCodec, token_count
 from seriesmend.llm.decontamination import find_leaks
-from seriesmend.llm.digests import byte_information, fingerprint, likeness
+from seriesmend.llm.digests import byte_information, compare
 from seriesmend.llm.lines import drop_common_lines
 from seriesmend.llm.neighbours import with_next_text
 from seriesmend.llm.personal_data import KINDS, find_personal_data
@@ -77,7 +77,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = documents_of(spark, data_dir)
     information = byte_information(documents)
-    texts = with_next_text(documents).withColumn("text", F.coalesce("text", F.lit("")))
+    texts = with_next_text(documents)
     n_chars = F.length("text").cast("long")
     half = F.floor(n_chars / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next_text"), F.lit(1), half))
@@ -85,12 +85,18 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         n_chars.alias("n_chars"),
         sha256("edited").alias("edited_sha256"),
-        fingerprint(spark, information).alias("fingerprint"),
-        fingerprint(spark, information, "edited").alias("edited_fingerprint"),
-        fingerprint(spark, information, "next_text").alias("next_fingerprint"),
+        compare(spark, information, "text", ["edited", "next_text"]).alias("own"),
+    )
+    edited, following = F.col("own.others")[0], F.col("own.others")[1]
+    return marked.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        "own.fingerprint",
+        edited["fingerprint"].alias("edited_fingerprint"),
+        edited["likeness"].alias("near_edited"),
+        following["likeness"].alias("near_next"),
     )
-    near = {"near_edited": likeness("fingerprint", "edited_fingerprint"), "near_next": likeness("fingerprint", "next_fingerprint")}
-    return marked.withColumns(near).drop("next_fingerprint")
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -15,9 +17,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def utf8(column: pa.Array) -> list[bytes]:
-    """A string column's values as UTF-8 bytes, nulls as empty."""
-    return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
+def utf8(column: pa.Array) -> Iterator[bytes]:
+    """A string column's values as UTF-8 bytes, nulls as empty; one at a time, as texts may be long."""
+    return (value.as_py() or b"" for value in column.cast(pa.large_binary()))
 
 
 def hashes(words: list[bytes]) -> np.ndarray:

@@ -62,10 +62,10 @@ def sequences(text: bytes) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, SEQUENCES), np.int64)
     for batch in batches:
-        labels, texts = batch.column(1).to_pylist(), utf8(batch.column(0))
+        labels = batch.column(1).to_pylist()
         for label in (0, 1):
             waiting, size = [np.zeros(0, np.int32)], 0
-            for text in (t for t, own in zip(texts, labels) if own == label):
+            for text in (t for t, own in zip(utf8(batch.column(0)), labels) if own == label):
                 waiting.append(sequences(text))
                 size += len(text)
                 if size >= BLOCK:

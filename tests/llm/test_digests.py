@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from seriesmend.llm.digests import byte_information, digest, features, fingerprint, likeness, likeness_of
+from seriesmend.llm.digests import byte_information, compare, digest, features, fingerprint, likeness_of
 from seriesmend.llm.neighbours import with_next_text
 from tests.llm.conftest import made_up_text
 
@@ -43,7 +43,9 @@ def test_next_text_goes_down_and_around(spark):
 def test_odd_rows(spark, documents, no_documents, information):
     rows = with_next_text(documents)
     assert rows.count() == documents.count() and with_next_text(no_documents).count() == 0
-    marked = documents.select("doc_id", fingerprint(spark, information).alias("a"))
-    both = {r["doc_id"]: (r["a"], r["same"]) for r in marked.withColumn("same", likeness("a", "a")).collect()}
-    assert both[0] == both[1] == ("", 1.0) and both[3] == both[4] != both[2]
+    marked = documents.select("doc_id", fingerprint(spark, information).alias("a"), compare(spark, information, "text", ["text", "score"]).alias("own")).collect()
+    marks = {r["doc_id"]: r["a"] for r in marked}
+    assert marks[0] == marks[1] == "" and marks[3] == marks[4] != marks[2]
+    assert all(r["own"]["fingerprint"] == r["a"] == r["own"]["others"][0]["fingerprint"] for r in marked)
+    assert {r["own"]["others"][0]["likeness"] for r in marked} == {1.0}
     assert byte_information(no_documents).shape == (1 << 16,)
