@@ -101,7 +101,9 @@ def rate_documents(documents: DataFrame, labels: DataFrame, host: str = "source"
 
     measured = cut_lineage(documents.select("doc_id", F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path"), surfaces.asNondeterministic()("text").alias("surface")))
     known = measured.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-    sample = known.select("surface", F.col("quality").cast("int").alias("quality")).orderBy(F.xxhash64("doc_id")).limit(FIT_ROWS).collect()
+    share = min(1.0, 0.95 * FIT_ROWS / max(known.count(), 1))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) < share * 1_000_000_007
+    sample = known.where(chosen).select("surface", F.col("quality").cast("int").alias("quality")).limit(FIT_ROWS).collect()
     weights = [0.0]
     if sample:
         weights = _logistic(np.array([r["surface"] for r in sample]), np.array([r["quality"] for r in sample], float)).tolist()
