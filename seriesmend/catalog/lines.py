@@ -115,3 +115,16 @@ def curate_lines_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw minute-feed lines to complete one-minute series, linear fill."""
     first = dedup_lines(spark, data_dir).select("device_id", "sensor_id", "ts_ms", "value")
     return fill_gaps(first, MINUTE_MS, "linear", 1.0).select("device_id", "sensor_id", "ts_ms", "value", "origin")
+
+
+def device_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices whose id arrives in several spellings, with the most frequent one, which should be kept.
+
+    Spellings differ in outer spaces (no-break and ideographic ones too) or in the case of A-Z.
+    """
+    outer = "".join(map(chr, range(0x21))) + "\u00a0\u3000"
+    plain = F.translate(F.btrim("device_id", F.lit(outer)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    spellings = project_keys(spark, data_dir).groupBy("device_id").agg(F.count("*").alias("lines")).withColumn("_plain", plain)
+    first = F.min(F.struct(-F.col("lines"), "device_id"))["device_id"]
+    several = spellings.groupBy("_plain").agg(first.alias("keep_id"), F.count("*").alias("_n")).where("_n > 1")
+    return spellings.join(several, "_plain").select("device_id", "keep_id", "lines")

@@ -61,3 +61,13 @@ FROM ({_MINUTE}) WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY device_id, sensor_id, ts_ms ORDER BY received_at, file_path, line_no) = 1
 """
 CURATE_LINES_LINEAR_SQL = curate_sql(f"SELECT device_id, sensor_id, ts_ms, value FROM ({DEDUP_LINES_SQL})", 60_000, "linear")
+
+DEVICE_SPELLINGS_SQL = f"""
+WITH spellings AS (
+  SELECT device_id, count(*) AS lines,
+    translate(regexp_replace(device_id, '^[\\x00-\\x20\\x{{a0}}\\x{{3000}}]+|[\\x00-\\x20\\x{{a0}}\\x{{3000}}]+$', '', 'g'),
+      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain
+  FROM ({PROJECT_KEYS_SQL}) GROUP BY device_id)
+SELECT device_id, first_value(device_id) OVER (PARTITION BY plain ORDER BY lines DESC, device_id) AS keep_id, lines
+FROM spellings QUALIFY count(*) OVER (PARTITION BY plain) > 1
+"""

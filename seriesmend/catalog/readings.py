@@ -169,3 +169,10 @@ def recurate_touched_series(spark: SparkSession, data_dir: str) -> DataFrame:
     from seriesmend.session import scratch_path
 
     return recurate_daily(_readings(spark, data_dir), scratch_path(spark, "curated-table"), QUARTER_HOUR_MS, "linear", FILL_CONSTANT)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the share of arrivals over an hour after their timestamp, to choose a streaming watermark by."""
+    late = F.unix_micros("received_at") - F.col("ts_ms") * 1000 > 3_600_000_000
+    counts = _readings(spark, data_dir).groupBy("device_id", "sensor_id").agg(F.count("*").alias("readings"), F.count_if(late).alias("late"))
+    return counts.withColumn("late_share", F.col("late") / F.col("readings"))

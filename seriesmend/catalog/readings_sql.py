@@ -181,3 +181,10 @@ FROM ({gap_rows_sql(_CLEAN, step)}) GROUP BY 1, 2, 3
 """
     for step in (300_000, 900_000, 3_600_000)
 )
+
+LATE_ARRIVAL_PROFILE_SQL = """
+SELECT device_id, sensor_id, count(*) AS readings, late, late / count(*) AS late_share FROM (
+  SELECT *, count(*) FILTER (epoch_us(received_at) - ts_ms * 1000 > 3600000000) OVER (PARTITION BY device_id, sensor_id) AS late
+  FROM readings)
+GROUP BY device_id, sensor_id, late
+"""

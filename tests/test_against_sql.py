@@ -44,6 +44,8 @@ CASES = {
     "reading_gaps_report": (readings.reading_gaps_report, readings_sql.READING_GAPS_REPORT_SQL),
     "curate_daily_truncated": (readings.curate_daily_truncated, readings_sql.CURATE_DAILY_TRUNCATED_SQL),
     "curate_readings_daily_raw": (readings.curate_readings_daily_raw, readings_sql.CURATE_READINGS_DAILY_RAW_SQL),
+    "late_arrival_profile": (readings.late_arrival_profile, readings_sql.LATE_ARRIVAL_PROFILE_SQL),
+    "device_spellings": (lines.device_spellings, lines_sql.DEVICE_SPELLINGS_SQL),
     "scan_delimited": (lines.scan_delimited, lines_sql.SCAN_DELIMITED_SQL),
     "project_keys": (lines.project_keys, lines_sql.PROJECT_KEYS_SQL),
     "project_keys_shipped": (lines.project_keys_shipped, lines_sql.PROJECT_KEYS_SHIPPED_SQL),
