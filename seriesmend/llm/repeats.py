@@ -8,13 +8,16 @@ theirs, so a run of windows is handled as one row.
 1. Count-min sketches of the anchors, one per partition, are merged. They may count
    too much but never too little, so windows whose anchor they count once are unique.
 2. The other runs are grouped exactly. Equal runs repeat as a whole.
+   What turns out to be unique is few, so that is what goes back to the texts.
 3. Where different runs share an anchor, as at the edges of a shared passage, one copy
-   of each run is taken apart and its windows are grouped one by one.
+   of each run is taken apart and its pieces are grouped, down to single windows. Only
+   pieces whose windows have text in common with another piece are taken apart further.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -74,9 +77,13 @@ class Windows:
         """Hashes of the sequences that begin from ``first`` up to ``last``."""
         return _mixed((self.sums[first + length : last + length] - self.sums[first:last]) * _powers[1, first:last])
 
+    def runs(self, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of runs of windows; a run's first and last window together hold all of its text."""
+        return _mixed(self.at(starts, length) * np.uint64(3) + self.at(starts + sizes - 1, length) + sizes.astype(np.uint64))
+
 
 def runs(codes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor, hash, start and number of windows of each run of windows with one anchor."""
+    """Each run of windows with one anchor: anchor, hash, start, number of windows, and how far the anchor is from the start."""
     found, windows, inner = [], Windows(codes), length // 2
     reach = length - inner + 1
     for first in range(0, len(codes) - length + 1, BLOCK):
@@ -91,11 +98,9 @@ def runs(codes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         places = (least & PLACE).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
         sizes = np.diff(np.append(starts, len(places)))
-        ends = windows.at(first + starts + sizes - 1, length)
-        own = _mixed(windows.at(first + starts, length) * np.uint64(3) + ends + sizes.astype(np.uint64))
-        found.append((grams[places[starts]], own, first + starts, sizes))
+        found.append((grams[places[starts]], windows.runs(first + starts, sizes, length), first + starts, sizes, places[starts] - starts))
     if not found:
-        return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64))
+        return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -109,8 +114,12 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()], list(columns))
 
 
-def _joined(parts: list[tuple[np.ndarray, ...]], empty: tuple[np.ndarray, ...]) -> list[np.ndarray]:
-    return [np.concatenate(column) for column in zip(*(parts or [empty]))]
+RUNS = "key long not null, anchor long not null, run long not null, start long, n long, lead long, copies long"
+
+
+def _run_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    columns = zip(*(parts or [(np.zeros(0, np.int64),) * 7]))
+    return _batch(**{part.split()[0]: np.concatenate(column) for part, column in zip(RUNS.split(", "), columns)})
 
 
 def _repeated_cells(texts: DataFrame, codes: Callable, length: int, cell_bits: int) -> np.ndarray:
@@ -131,78 +140,104 @@ def _repeated_cells(texts: DataFrame, codes: Callable, length: int, cell_bits: i
     return repeated
 
 
-def _likely_runs(codes: Callable, length: int, repeated: Broadcast, cell_bits: int) -> Callable:
+def _likely_runs(text: bytes, codes: Callable, length: int, repeated: np.ndarray, cell_bits: int) -> list[np.ndarray]:
+    """The runs whose anchor the sketch counts twice or more."""
+    own = runs(codes(text), length)
+    cells = _cells(own[0], cell_bits)
+    twice = np.flatnonzero((repeated[cells >> 3] >> (cells & 7) & 1).all(axis=0))
+    return [column[twice] for column in own]
+
+
+def _all_likely_runs(codes: Callable, length: int, repeated: Broadcast, cell_bits: int) -> Callable:
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for key, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-                own = runs(codes(text), length)
-                cells = _cells(own[0], cell_bits)
-                twice = np.flatnonzero((repeated.value[cells >> 3] >> (cells & 7) & 1).all(axis=0))
-                parts.append((np.full(len(twice), key), *(column[twice] for column in own)))
-            key, anchor, run, start, n = _joined(parts, (np.zeros(0, np.int64),) * 5)
-            yield _batch(key=key, anchor=anchor, run=run, start=start, n=n)
+                own = _likely_runs(text, codes, length, repeated.value, cell_bits)
+                parts.append((np.full(len(own[0]), key), *own, np.ones(len(own[0]), np.int64)))
+            yield _run_batch(parts)
 
     return likely
 
 
-def _single_windows(codes: Callable, length: int) -> Callable:
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(codes: Callable, length: int, size: int) -> Callable:
+    """Cut runs into pieces of up to ``size`` windows, at fixed distances from the anchor so that equal windows meet.
+
+    A piece's anchor is the text that all windows of a full piece share.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for key, text, edges in zip(*(batch.column(name).to_pylist() for name in ("key", "text", "edges"))):
                 hashed = Windows(codes(text.encode()))
-                for edge in edges:
-                    starts = np.arange(edge["start"], edge["start"] + edge["n"])
-                    parts.append((np.full(len(starts), key), hashed.at(starts, length), starts, np.full(len(starts), edge["copies"])))
-            key, window, start, copies = _joined(parts, (np.zeros(0, np.int64),) * 4)
-            yield _batch(key=key, window=window, start=start, copies=copies)
-
-    return windows
-
-
-def repeated_windows(texts: DataFrame, codes: Callable, length: int, cell_bits: int = CELL_BITS) -> DataFrame:
-    """Where in each text (key, text and others) windows stand that also start elsewhere: key and spans (start, n windows)."""
-    spark = texts.sparkSession
-    repeated = spark.sparkContext.broadcast(_repeated_cells(texts, codes, length, cell_bits))
-    folder = scratch_path(spark, "runs")
-    texts.select("key", "text").mapInArrow(_likely_runs(codes, length, repeated, cell_bits), "key long, anchor long, run long, start long, n long").write.parquet(folder)
-    found = spark.read.parquet(folder)
-
-    first = F.min("key").alias("key"), F.min_by("start", "key").alias("start"), F.min("n").alias("n")
-    kinds = found.groupBy("anchor", "run").agg(F.count("*").alias("copies"), *first)
-    whole = found.join(kinds.where("copies > 1").select("anchor", "run"), ["anchor", "run"]).select("key", "start", "n")
-
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    edges = kinds.join(mixed, "anchor").groupBy("key").agg(F.collect_list(F.struct("start", "n", "copies")).alias("edges"))
-    # All columns of the texts are handed on, here and by the caller, so that they are shuffled once for both.
-    windows = texts.join(edges, "key").mapInArrow(_single_windows(codes, length), "key long, window long, start long, copies long")
-    twice = windows.groupBy("window").agg(F.sum("copies").alias("places")).where("places > 1").select("window")
-    single = windows.where("copies = 1").join(twice, "window").select("key", "start", F.lit(1).cast("long").alias("n"))
-    return whole.union(single).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
-
-
-def _covered(size: int, spans: list[dict] | None, length: int) -> np.ndarray:
-    """Which words or bytes lie in a repeated window."""
-    steps = np.zeros(size + 1, np.int64)
-    if spans:
-        starts, n = np.array([(s["start"], s["n"]) for s in spans]).T
-        np.add.at(steps, starts, 1)
-        np.add.at(steps, starts + n - 1 + length, -1)
-    return np.cumsum(steps[:-1]) > 0
+                start, n, lead, copies = np.array([(e["start"], e["n"], e["lead"], e["copies"]) for e in edges]).T
+                nearest = (lead - n + 1) // size
+                count = lead // size - nearest + 1
+                start, n, lead, copies, nearest, before = (np.repeat(c, count) for c in (start, n, lead, copies, nearest, np.cumsum(count) - count))
+                shared = start + lead - size * (nearest + np.arange(len(start)) - before)
+                first, last = np.maximum(start, shared - size + 1), np.minimum(start + n - 1, shared)
+                sizes = last - first + 1
+                anchor, run = hashed.at(shared, length - size + 1), hashed.runs(first, sizes, length)
+                parts.append((np.full(len(first), key), anchor, run, first, sizes, start + lead - first, copies))
+            yield _run_batch(parts)
+
+    return pieces
+
+
+def _kinds(found: DataFrame) -> DataFrame:
+    """Each different run once, with the place of one copy and the number of copies."""
+    place = F.min("key").alias("key"), F.min_by("start", "key").alias("start"), F.min("n").alias("n"), F.min("lead").alias("lead")
+    return found.groupBy("anchor", "run").agg(F.sum("copies").alias("copies"), *place)
 
 
-def _without_repeats(documents: DataFrame, codes: Callable, length: int, cut: Callable, result: str, cell_bits: int) -> DataFrame:
-    """Join each document with its repeated windows and let ``cut`` make the result columns."""
+def unique_windows(texts: DataFrame, likely: Callable, codes: Callable, length: int, sizes: tuple[int, ...]) -> DataFrame:
+    """Per text (key, text and others), the windows of likely runs that start nowhere else: key and spans (start, n windows).
+
+    ``sizes`` are the windows in a piece each time that runs are taken apart; the last is 1.
+    """
+    folder = scratch_path(texts.sparkSession, "runs")
+    _kinds(texts.select("key", "text").mapInArrow(likely, RUNS)).write.parquet(folder)
+    # Without nulls, both joins below read one shuffle.
+    found = kinds = texts.sparkSession.read.parquet(folder).where("anchor is not null")
+    unique = []
+    for size in sizes:
+        mixed = found.groupBy("anchor").agg(F.min("run").alias("least"), F.max("run").alias("most")).where("least < most").select("anchor")
+        unique.append(kinds.join(mixed, "anchor", "left_anti"))
+        edges = kinds.join(mixed, "anchor", "left_semi").groupBy("key").agg(F.collect_list(F.struct("start", "n", "lead", "copies")).alias("edges"))
+        # All columns of the texts are handed on, here and by the caller, so that they are shuffled once for all.
+        found = texts.join(edges, "key").mapInArrow(_pieces(codes, length, size), RUNS)
+        kinds = _kinds(found)
+    spans = [part.where("copies = 1").select("key", F.struct("start", "n").alias("span")) for part in (*unique, kinds)]
+    return reduce(DataFrame.union, spans).groupBy("key").agg(F.collect_list("span").alias("spans"))
+
+
+def _covered(size: int, likely: list[np.ndarray], unique: list[dict] | None, length: int) -> np.ndarray:
+    """Which words or bytes lie in a repeated window: one of the likely runs that is not known as unique."""
+    steps = np.zeros(size + 1, np.int64)
+    alone = np.array([(s["start"], s["n"]) for s in unique or []], np.int64).reshape(-1, 2).T
+    for (starts, n), step in ((likely[2:4], 1), (alone, -1)):
+        np.add.at(steps, starts, step)
+        np.add.at(steps, starts + n, -step)
+    edges = np.diff(np.cumsum(steps), prepend=0)
+    covered = np.zeros(size + 1, np.int64)
+    covered[edges > 0] = 1
+    np.add.at(covered, np.flatnonzero(edges < 0) - 1 + length, -1)
+    return np.cumsum(covered[:-1]) > 0
+
+
+def _without_repeats(documents: DataFrame, codes: Callable, length: int, sizes: tuple[int, ...], cut: Callable, result: str, cell_bits: int) -> DataFrame:
+    """Find the repeated places of each document and let ``cut`` make the result columns."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
-    spans = repeated_windows(texts, codes, length, cell_bits)
+    repeated = documents.sparkSession.sparkContext.broadcast(_repeated_cells(texts, codes, length, cell_bits))
+    unique = unique_windows(texts, _all_likely_runs(codes, length, repeated, cell_bits), codes, length, sizes)
 
     @F.arrow_udf(result)
-    def shortened(text: pa.Array, found: pa.Array) -> pa.Array:
-        rows = [cut(t, s) for t, s in zip(utf8(text), found.to_pylist())]
+    def shortened(text: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = [cut(t, _likely_runs(t, codes, length, repeated.value, cell_bits), s.as_py()) for t, s in zip(utf8(text), spans)]
         return pa.StructArray.from_arrays([pa.array(c) for c in zip(*rows)], names=[part.split(":")[0] for part in result[7:-1].split(",")])
 
-    marked = texts.join(spans, "key", "left")
+    marked = texts.join(unique, "key", "left")
     return marked.select("doc_id", shortened.asNondeterministic()("text", "spans").alias("out")).select("doc_id", "out.*")
 
 
@@ -214,13 +249,13 @@ def drop_repeated_words(documents: DataFrame, words: int = 35, cell_bits: int =
     stay whole; rows that are equal repeat each other.
     """
 
-    def cut(text: bytes, spans: list[dict] | None) -> tuple[int, int, str]:
+    def cut(text: bytes, likely: list[np.ndarray], unique: list[dict] | None) -> tuple[int, int, str]:
         own = text.split()
-        gone = _covered(len(own), spans, words)
-        kept = [own[i] for i in np.flatnonzero(~gone).tolist()] if spans else own
+        gone = _covered(len(own), likely, unique, words)
+        kept = [own[i] for i in np.flatnonzero(~gone).tolist()]
         return len(own), len(own) - len(kept), b" ".join(kept).decode()
 
-    return _without_repeats(documents, word_codes, words, cut, "struct<n_words:long,n_removed:long,kept:string>", cell_bits)
+    return _without_repeats(documents, word_codes, words, (1,), cut, "struct<n_words:long,n_removed:long,kept:string>", cell_bits)
 
 
 def drop_repeated_bytes(documents: DataFrame, length: int = 200, cell_bits: int = CELL_BITS) -> DataFrame:
@@ -231,11 +266,9 @@ def drop_repeated_bytes(documents: DataFrame, length: int = 200, cell_bits: int
     the texts as given, and none reaches from one document into another.
     """
 
-    def cut(text: bytes, spans: list[dict] | None) -> tuple[int, int, int, bytes]:
-        if not spans:
-            return len(text), 0, 0, text
-        gone = _covered(len(text), spans, length)
-        stretches = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+    def cut(text: bytes, likely: list[np.ndarray], unique: list[dict] | None) -> tuple[int, int, int, bytes]:
+        gone = _covered(len(text), likely, unique, length)
+        stretches = int((np.diff(gone, prepend=False) & gone).sum())
         return len(text), int(gone.sum()), stretches, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
-    return _without_repeats(documents, byte_codes, length, cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>", cell_bits)
+    return _without_repeats(documents, byte_codes, length, (min(8, length), 1), cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>", cell_bits)

@@ -39,7 +39,7 @@ def test_runs_hold_every_window_once(monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK", 50)
     for text in (made_up_text(1, 300), "la " * 300, "a b"):
         codes = repeats.word_codes(text.encode())
-        _, _, starts, sizes = repeats.runs(codes, 9)
+        _, _, starts, sizes, _ = repeats.runs(codes, 9)
         assert [s + i for s, n in zip(starts, sizes) for i in range(n)] == list(range(max(len(codes) - 8, 0)))
 
 
