@@ -192,7 +192,7 @@ def _kinds(found: DataFrame) -> DataFrame:
 
 
 def unique_windows(texts: DataFrame, likely: Callable, codes: Callable, length: int, sizes: tuple[int, ...]) -> DataFrame:
-    """Per text (key, text and others), the windows of likely runs that start nowhere else: key and spans (start, n windows).
+    """Per text (key, text and others), the windows of likely runs that start nowhere else: key and spans (start, n windows, lead).
 
     ``sizes`` are the windows in a piece each time that runs are taken apart; the last is 1.
     """
@@ -208,7 +208,8 @@ def unique_windows(texts: DataFrame, likely: Callable, codes: Callable, length:
         # All columns of the texts are handed on, here and by the caller, so that they are shuffled once for all.
         found = texts.join(edges, "key").mapInArrow(_pieces(codes, length, size), RUNS)
         kinds = _kinds(found)
-    spans = [part.where("copies = 1").select("key", F.struct("start", "n").alias("span")) for part in (*unique, kinds)]
+    # With the same columns as the edges, the unique runs come from the same shuffle.
+    spans = [part.where("copies = 1").select("key", F.struct("start", "n", "lead").alias("span")) for part in (*unique, kinds)]
     return reduce(DataFrame.union, spans).groupBy("key").agg(F.collect_list("span").alias("spans"))
 
 
