@@ -38,9 +38,12 @@ def strip_carriage_return(c: Column | str) -> Column:
     return F.when(x.endswith("\r"), F.left(x, F.length(x) - 1)).otherwise(x)
 
 
-def split_fields(c: Column | str, sep: str = ",") -> Column:
-    """Split on a literal separator with no quoting, keeping empty fields."""
-    return F.split(_col(c), re.escape(sep), -1)
+def split_fields(c: Column | str, sep: str = ",", regex: bool = False) -> Column:
+    """Split on a separator with no quoting, keeping empty fields.
+
+    ``sep`` is literal text, or with ``regex`` a Java regular expression.
+    """
+    return F.split(_col(c), sep if regex else re.escape(sep), -1)
 
 
 def field(fields: Column, pos: int) -> Column:

@@ -1,6 +1,6 @@
 """Delimited records: key fields by position, rejects with a reason, rewrites.
 
-Records split on a literal separator without quoting, keeping empty fields.
+Records split on a separator without quoting, keeping empty fields.
 The sensor and timestamp fields must be a sign and digits exactly (no
 trimming), in range of INT and BIGINT; the device field is trimmed of
 characters U+0000..U+0020; the value is kept as written.
@@ -44,13 +44,15 @@ DEFAULT_LAYOUT = Layout()
 SHIPPED_LAYOUT = Layout(device=0, sensor=1, timestamp=3, value=2)
 
 
-def parse_records(df: DataFrame, layout: Layout = DEFAULT_LAYOUT, sep: str = ",", line: str = "line") -> DataFrame:
+def parse_records(df: DataFrame, layout: Layout = DEFAULT_LAYOUT, sep: str = ",", line: str = "line", regex: bool = False) -> DataFrame:
     """Add ``device_id, sensor_id, ts_ms, value_text`` and ``reason``.
 
+    With ``regex``, ``sep`` is a regular expression, such as ``\\s+``.
+
     ``reason`` is null for an accepted record, else the first failing check:
     ``missing_field``, ``bad_sensor``, ``bad_timestamp``.
     """
-    fields = split_fields(line, sep)
+    fields = split_fields(line, sep, regex)
     with_fields = df.withColumn("_f", fields)
     f = F.col("_f")
     sensor = strict_int(field(f, layout.sensor))

@@ -107,3 +107,10 @@ def test_local_ampm_times(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.ms for r in df.select("t", parse_local_ampm_ms("t", "Asia/Shanghai").alias("ms")).collect()}
     assert got == cases
+
+
+def test_separator_as_text_or_regular_expression(spark):
+    expected = ("d1", 1, 1000, "2.5", None)
+    for text, sep, regex in (("d1  1\t1000 2.5", r"\s+", True), ("d1|1|1000|2.5", "|", False), ("d1|1;1000|2.5", "[|;]", True)):
+        row = records.parse_records(_lines(spark, [text]), sep=sep, regex=regex).first()
+        assert (row.device_id, row.sensor_id, row.ts_ms, row.value_text, row.reason) == expected
