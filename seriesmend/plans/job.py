@@ -31,12 +31,13 @@ ARRIVAL = ("received_at", "file_path", "line_no")
 
 @dataclass(frozen=True)
 class JobOptions:
-    """Options of the job; defaults are the original code's defaults."""
+    """Options of the job. With ``sep_regex``, ``sep`` is a regular expression."""
 
     output_path: str
     rejects_path: str | None = None
     header: bool = True
     sep: str = ","
+    sep_regex: bool = False
     encoding: str = "UTF-8"
     max_bytes: int | None = None
     layout: records.Layout = dc_field(default_factory=records.Layout)
@@ -93,7 +94,7 @@ def job_rows(lines: DataFrame, options: JobOptions) -> tuple[DataFrame, DataFram
     scanned = scan_lines(lines, header=options.header)
     if options.max_bytes is not None:
         scanned = records.drop_long_lines(scanned, options.max_bytes)
-    parsed = records.parse_records(scanned, options.layout, options.sep)
+    parsed = records.parse_records(scanned, options.layout, options.sep, regex=options.sep_regex)
     rejects = records.rejected(parsed).select("file_path", "line_no", "line", "reason")
     good = records.accepted(parsed).withColumn("value", parse_float32("value_text"))
     first = first_arrival(good, ["device_id", "sensor_id", "ts_ms"], list(ARRIVAL), ["value"])

@@ -100,6 +100,15 @@ def test_options_are_checked_before_output_is_touched(spark, tmp_dir):
     assert os.path.exists(f"{out}/marker")
 
 
+def test_job_splits_on_white_space(spark, tmp_dir):
+    folder, out = os.path.join(tmp_dir, "spaced"), os.path.join(tmp_dir, "spaced-out")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as file:
+        file.write("device sensor time value\nd1  1\t1000 2.5\n")
+    result = run_job(spark, input_path=folder, output_path=out, sep=r"\s+", sep_regex=True, fill=False)
+    assert [tuple(row)[:3] for row in result.read(spark).collect()] == [("d1", 1, 1000)]
+
+
 def test_sensor_first_order_within_parts(spark, tmp_dir):
     rows = [("f", i + 2, f"{d},{s},{t},1", dt.datetime(2024, 1, 1)) for i, (d, s, t) in enumerate([("b", 1, 0), ("a", 10, 0), ("a", 2, 0)])]
     lines = spark.createDataFrame(rows, "file_path string, line_no int, line string, received_at timestamp")
