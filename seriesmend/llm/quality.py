@@ -23,6 +23,9 @@ from seriesmend.llm.texts import cut_lineage, utf8
 #: Labelled documents that the classifier is fitted on, at most.
 FIT_ROWS = 20_000
 
+#: Bytes of a text that are compressed at once.
+BLOCK = 1 << 20
+
 UPPER, LETTER, DIGIT, WHITE, BEYOND_ASCII = 0, 1, 2, 3, 4
 
 
@@ -36,6 +39,12 @@ def _byte_kinds() -> np.ndarray:
 BYTE_KINDS = _byte_kinds()
 
 
+def compressed_size(text: bytes) -> int:
+    """Bytes that the whole text takes when compressed; the output is only counted, never held."""
+    squeezer, view = zlib.compressobj(1), memoryview(text)
+    return sum(len(squeezer.compress(view[at : at + BLOCK])) for at in range(0, len(text), BLOCK)) + len(squeezer.flush())
+
+
 def surface(text: bytes) -> list[float]:
     """Numbers near 0 to 1: shares of byte kinds, length, word length, and how much words and lines repeat."""
     kinds = np.bincount(BYTE_KINDS[np.frombuffer(text, np.uint8)], minlength=6) / max(len(text), 1)
@@ -51,7 +60,7 @@ def surface(text: bytes) -> list[float]:
         len(set(lines)) / max(len(lines), 1),
         sum(endings.values()) / max(len(words), 1),
         min(text.count(b"|") / max(len(words), 1), 1),
-        len(zlib.compress(text[:1_000_000], 1)) / max(min(len(text), 1_000_000), 20),
+        compressed_size(text) / max(len(text), 20),
     ]
 
 

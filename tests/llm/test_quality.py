@@ -1,9 +1,11 @@
 """Held-out accuracy on made-up junk, shrinking of small sites, and odd rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from seriesmend.llm.quality import rate_documents
+from seriesmend.llm.quality import rate_documents, surface
 from tests.llm.conftest import made_up_text
 
 
@@ -23,6 +25,11 @@ def test_unseen_junk_is_told_apart_and_sites_count(spark):
     assert site["bad"] < site["tiny"] < site["good"]
 
 
+def test_repeats_late_in_a_long_text_count():
+    clean = random.Random(1).randbytes(600_000).hex().encode()
+    assert surface(clean + b"again " * 400_000)[-1] < 0.4 * surface(clean)[-1]
+
+
 def test_odd_rows(documents, no_documents):
     labels = documents.select("doc_id", F.lit(1).alias("quality"))
     placed = documents.withColumnsRenamed({"score": "source", "n_dropped": "lang"})
