@@ -1,19 +1,19 @@
 """Finding e-mail addresses, IP addresses, card and phone numbers, also disguised ones.
 
-Each text is searched as it stands, and again after normalising it: look-alike
-characters become ASCII, spelled digits become digits, and "at" and "dot" become
-signs where they stand for them. The normaliser notes which part of the source
-each changed piece came from, so that what is found there is reported by its place
-in the original text.
+Each text is searched as it stands, and again after each step of normalising it:
+look-alike characters become ASCII, then spelled digits become digits, then "at"
+and "dot" become signs where they stand for them. Every character keeps the part of
+the source it came from, so that what is found is reported by its place in the
+original text.
 """
 
 from __future__ import annotations
 
-import bisect
 import re
 import unicodedata
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,9 +60,12 @@ SINGLE = _single_characters()
 _WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
 _DOT = r"\s?[(\[{<]\s?(?:dot|\.)\s?[)\]}>]\s?"
 
+#: A digit word on its own or a number, and runs of them with what may stand between them in an identifier.
+DIGIT_ITEM = re.compile(rf"[0-9]++|(?<![^\W\d_]){_WORD}(?![^\W\d_])")
+DIGIT_RUN = re.compile(rf"(?:{DIGIT_ITEM.pattern})(?:(?:{_DOT}| dot |[ ().-]{{0,3}})(?:{DIGIT_ITEM.pattern}))*+")
+
 #: What to look for in lower-case text, each with strings of which one must be there.
-DISGUISES = (
-    ("digits", re.compile(rf"\b{_WORD}(?:[ -]{_WORD})+\b"), tuple(f"{before}{word}" for word in DIGIT_WORDS for before in " -")),
+SIGNS = (
     ("@", re.compile(r"\s?[(\[{<]\s?(?:at|@)\s?[)\]}>]\s?"), ("at)", "at]", "at}", "at>", "at )", "at ]", "at }", "at >", "@)", "@]", "@}", "@>", "@ ")),
     ("@", re.compile(rf"(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot |{_DOT}))"), ("dot", ".)", ".]", ".}", ".>", ". )", ". ]", ". }", ". >")),
     ("@", re.compile(r"(?<=[a-z0-9]) @ (?=[a-z0-9])"), (" @ ",)),
@@ -98,27 +101,38 @@ def identifiers(text: str) -> Iterator[tuple[int, int, int]]:
             yield 3, *match.span()
 
 
-def disguises(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and replacement of each disguise, in text order and without overlaps."""
-    found = []
-    if not text.isascii():
-        odd = "".join(set(text) & SINGLE.keys())
-        if odd:
-            found += [(m.start(), m.end(), SINGLE[m[0]]) for m in re.finditer(f"[{re.escape(odd)}]", text)]
+def odd_characters(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and replacement of each character that stands for an ASCII one or is not seen."""
+    odd = "" if text.isascii() else "".join(set(text) & SINGLE.keys())
+    return [(m.start(), m.end(), SINGLE[m[0]]) for m in re.finditer(f"[{re.escape(odd)}]", text)] if odd else []
+
+
+def _lower(text: str) -> str:
     lower = text.lower()
-    if len(lower) != len(text):
-        lower = text.translate(ASCII_LOWER)
-    for sign, pattern, cues in DISGUISES:
+    return lower if len(lower) == len(text) else text.translate(ASCII_LOWER)
+
+
+def spelled_digits(text: str) -> list[tuple[int, int, str]]:
+    """The same for digit words next to digits or each other, and for the space or hyphen that parts them."""
+    lower, found = _lower(text), []
+    if not any(word in lower for word in DIGIT_WORDS):
+        return found
+    for run in DIGIT_RUN.finditer(lower):
+        items = list(DIGIT_ITEM.finditer(lower, *run.span()))
+        for before, item in zip([None, *items], items if len(items) > 1 else ()):
+            if before and item.start() - before.end() == 1 and lower[before.end()] in " -" and (before[0] in DIGIT_WORDS or item[0] in DIGIT_WORDS):
+                found.append((before.end(), item.start(), ""))
+            if item[0] in DIGIT_WORDS:
+                found.append((*item.span(), DIGIT_WORDS[item[0]]))
+    return found
+
+
+def spelled_signs(text: str) -> list[tuple[int, int, str]]:
+    """The same for "at" and "dot" where they stand for signs, without overlaps."""
+    lower, found = _lower(text), []
+    for sign, pattern, cues in SIGNS:
         if any(cue in lower for cue in cues):
-            for match in pattern.finditer(lower):
-                if sign != "digits":
-                    found.append((*match.span(), sign))
-                    continue
-                at = match.start()
-                for word in re.split("[ -]", match[0]):
-                    end = min(at + len(word) + 1, match.end())  # with the separator, so that digits join
-                    found.append((at, end, DIGIT_WORDS[word]))
-                    at = end
+            found += [(*match.span(), sign) for match in pattern.finditer(lower)]
     done, kept = 0, []
     for start, end, piece in sorted(found):
         if start >= done:
@@ -128,39 +142,42 @@ def disguises(text: str) -> list[tuple[int, int, str]]:
 
 
 def disguised(text: str) -> Iterator[tuple[int, int, int]]:
-    """Identifiers that only the normalised text shows, by their place in the source."""
-    changes = disguises(text)
-    if not changes:
-        return
-    out: list[str] = []
-    pieces: list[tuple[int, int, int, bool]] = []  # place in the normalised text, source start and end, changed
-    size = done = 0
-    for start, end, piece in [*changes, (len(text), len(text), "")]:
-        for part, a, b, changed in ((text[done:start], done, start, False), (piece, start, end, True)):
-            if part:
-                pieces.append((size, a, b, changed))
-                out.append(part)
-                size += len(part)
-        done = end
-    places = [piece[0] for piece in pieces]
-    for kind, start, end in identifiers("".join(out)):
-        first, last = bisect.bisect_right(places, start) - 1, bisect.bisect_left(places, end) - 1
-        if any(piece[3] for piece in pieces[first : last + 1]):
-            at, source, _, changed = pieces[first]
-            begins = source if changed else source + start - at
-            at, source, ends, changed = pieces[last]
-            ends = ends if changed else source + end - at
-            yield kind, begins, ends - (changed and text[ends - 1] in " -")
+    """Identifiers that only a normalised text shows, by their place in the source.
+
+    Each normaliser reads what the one before it wrote, so disguises may be
+    combined; identifiers are looked for after each.
+    """
+    plain, starts, ends = text, None, None
+    for normaliser in (odd_characters, spelled_digits, spelled_signs):
+        changes = normaliser(plain)
+        if not changes:
+            continue
+        if starts is None:
+            starts = np.arange(len(text))
+            ends = starts + 1
+        kept, out, done = np.ones(len(plain), bool), [], 0
+        for start, end, piece in changes:
+            out += [plain[done:start], piece]
+            kept[start + len(piece) : end] = False
+            ends[start] = ends[end - 1]
+            done = end
+        plain, starts, ends = "".join([*out, plain[done:]]), starts[kept], ends[kept]
+        for kind, start, end in identifiers(plain):
+            begins, stops = int(starts[start]), int(ends[end - 1])
+            if text[begins:stops] != plain[start:end]:
+                yield kind, begins, stops
 
 
 def personal_data(text: str) -> list[tuple[int, int, int, bool]]:
-    """All spans in text order, the undisguised ones marked; a disguised one inside an undisguised one is left out."""
-    plain = list(identifiers(text))
-    spans = {(start, kind, end): True for kind, start, end in plain}
-    for kind, start, end in disguised(text):
-        if not any(k == kind and s <= start and end <= e for k, s, e in plain):
-            spans[start, kind, end] = False
-    return [(kind, start, end, spans[start, kind, end]) for start, kind, end in sorted(spans)]
+    """All spans in text order, the undisguised ones marked; a disguised one inside another of its kind is left out."""
+    spans = [(kind, start, -end, False) for kind, start, end in identifiers(text)]
+    spans += {(kind, start, -end, True) for kind, start, end in disguised(text)}
+    found, reached = [], dict.fromkeys(range(len(KINDS)), 0)
+    for kind, start, end, hidden in sorted(spans):
+        if not hidden or -end > reached[kind]:
+            found.append((start, kind, -end, not hidden))
+        reached[kind] = max(reached[kind], -end)
+    return [(kind, start, end, known) for start, kind, end, known in sorted(found)]
 
 
 def find_personal_data(text: str = "text") -> Column:

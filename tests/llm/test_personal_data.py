@@ -45,6 +45,13 @@ def test_identifiers_match_the_bare_patterns(text):
         ("ip", "one nine two.0.2.one zero"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
         ("phone", "+one five five five zero one two three four five"),
+        ("email", "jane at exаmple dot org"),
+        ("email", "jane２ (аt) example [dot] org"),
+        ("email", "jane\u200b@example.org"),
+        ("ip", "one nine two dot zero dot 2 dot one"),
+        ("phone", "+1 five 5 five 0 one 2 three 4"),
+        ("card", "4111 1111 one111 1111"),
+        ("card", "4111-1111-1111-111 one"),
         ("phone", "+1 555​ 012 3456"),
     ],
 )
