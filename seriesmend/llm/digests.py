@@ -3,8 +3,9 @@
 A byte's information is how rarely it follows the byte before it in the whole
 corpus. Windows are ranked by the information they hold, and the
 highest within reach of each place is a feature, so texts that share a passage share its
-features wherever it stands. Features go into a chain of Bloom filters, a new
-one after every 160, and two chains are compared by the bits they share beyond chance.
+features wherever it stands. Features go into a chain of Bloom filters, and two
+chains are compared by the bits they share beyond chance. Which features end a
+filter depends on their neighbours' hashes alone, so the cuts move with the text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ WINDOW = 64
 REACH = 64
 
 FILTER_BITS = 2048
-FILTER_FEATURES = 160
+
+#: A feature ends a filter if none of so many on either side has a higher hash: about every 160th does.
+CUT_REACH = 80
 BITS_PER_FEATURE = 5
 
 
@@ -72,12 +75,21 @@ def features(text: bytes, information: np.ndarray) -> list[bytes]:
     return [text[p : p + WINDOW] for p in places.tolist()]
 
 
+def filter_numbers(hashed: np.ndarray) -> np.ndarray:
+    """For the hash of each feature, in text order, the number of the filter that it goes into."""
+    ends = np.zeros(len(hashed), np.int64)
+    if len(hashed) > 2 * CUT_REACH:
+        highest = np.lib.stride_tricks.sliding_window_view(hashed, 2 * CUT_REACH + 1).max(axis=1)
+        ends[CUT_REACH + 1 : len(hashed) - CUT_REACH + 1] = hashed[CUT_REACH : len(hashed) - CUT_REACH] == highest
+    return np.cumsum(ends)
+
+
 def digest(text: bytes, information: np.ndarray) -> bytes:
     """The chain of Bloom filters that holds a text's features; empty for an empty text."""
     hashed = np.array([xxhash.xxh64_intdigest(f) for f in dict.fromkeys(features(text, information))], np.uint64)
     if not len(hashed):
         return b""
-    number = np.arange(len(hashed)) // FILTER_FEATURES
+    number = filter_numbers(hashed)
     bits = np.zeros((number[-1] + 1, FILTER_BITS), np.uint8)
     for part in range(BITS_PER_FEATURE):
         bits[number, (hashed >> np.uint64(11 * part) & np.uint64(FILTER_BITS - 1)).astype(np.int64)] = 1

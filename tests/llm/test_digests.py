@@ -24,6 +24,13 @@ def test_likeness_follows_the_shared_part(information):
         assert likeness_of(own[i], own[i + 1]) == likeness_of(own[i + 1], own[i]) < 0.15
 
 
+def test_text_put_before_a_long_one_leaves_it_alike(information):
+    long = made_up_text(20, 16_000).encode()
+    for words in (100, 400, 700):
+        longer = made_up_text(21, words).encode() + b" " + long
+        assert likeness_of(digest(long, information), digest(longer, information)) > 0.9
+
+
 def test_windows_hold_the_most_information_in_reach(information):
     text = made_up_text(5, 100).encode()
     pairs = [0, *np.frombuffer(text, np.uint8).tolist()]
