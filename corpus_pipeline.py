@@ -33,10 +33,18 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+    """One document of each group of near copies: that with the smallest doc_id, nulls last.
+
+    Rows are numbered, as a doc_id may be null or stand in several rows. The
+    numbers are written, so that every later read finds the same ones.
+    """
+    written = scratch_path(spark, "corpus-numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(written)
+    numbered = spark.read.parquet(written)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    groups = near_duplicates(numbered.select(place.alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    first = groups.where("doc_id.row_number = component_id.row_number").select("doc_id.row_number")
+    return numbered.join(first, "row_number", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
