@@ -2,11 +2,12 @@
 
 Two models of four-symbol sequences, one for toxic and one for ordinary text,
 share their backoff distributions. A document's score is the difference of its
-two log-likelihoods per symbol, turned into a probability. Sequences of letters
-also catch inflected and compounded insults, which whole words would miss.
+two log-likelihoods per symbol, to which that of its words is added, turned into a
+probability. Sequences of letters also catch insults inside compounds, and words,
+counted letter by letter from their beginning, those made of common syllables.
 
-Bytes fold to 32 symbols, so the models have 32^4 entries for any corpus. They
-are counted over every labelled document and are small enough to broadcast.
+Bytes fold to 32 symbols, so the sequences have 32^4 entries for any corpus. The
+table of words grows with the labelled texts. Both are broadcast.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmend.llm.texts import utf8
+from seriesmend.llm.word_evidence import WordEvidence, fit_word_evidence, pieces
 
 SYMBOLS = 32
 ORDER = 4
 SEQUENCES = SYMBOLS**ORDER
 DISCOUNT = 0.75
 
-#: Smaller log-probability differences count as none: summed over a text, they
-#: tell its language and subject rather than its tone.
+#: Smaller log-probability differences of short sequences count as none: summed over a text,
+#: they tell its language and subject rather than its tone. Weaker evidence comes from the words.
 EVIDENCE = 3.0
 
 #: Sequences that a task counts at once.
@@ -133,19 +135,22 @@ def _fit_probability(rows: DataFrame) -> tuple[float, float]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``ratios``: the log-probability difference per sequence; the rest turns their mean into a probability."""
+    """``ratios``: the log-probability difference per sequence; ``words``: that of words; the rest makes a probability of them."""
 
     ratios: np.ndarray
+    words: WordEvidence
     intercept: float = 0.0
     slope: float = 1.0
 
     def log_ratio(self, spark: SparkSession, text: str = "text") -> Column:
-        """Toxic less ordinary log-likelihood per symbol of each whole text; 0 for an empty or null one."""
-        shared = spark.sparkContext.broadcast(self.ratios)
+        """Toxic less ordinary log-likelihood of each whole text, per symbol and per word; 0 for an empty or null one."""
+        shared = spark.sparkContext.broadcast((self.ratios, self.words))
 
         @F.arrow_udf("double")
         def mean_ratio(texts: pa.Array) -> pa.Array:
-            return pa.array([float(shared.value[sequences(t)].mean(dtype=np.float64)) if t else 0.0 for t in utf8(texts)], pa.float64())
+            ratios, words = shared.value
+            short = (float(ratios[sequences(t)].mean(dtype=np.float64)) if t else 0.0 for t in utf8(texts))
+            return pa.array([a + words.of_text(b) for a, b in zip(short, pieces(texts))], pa.float64())
 
         return mean_ratio.asNondeterministic()(F.col(text))
 
@@ -157,8 +162,9 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the texts of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    Three quarters of the labelled documents are counted. The others, which the
-    counts have not seen, fit the step from log-likelihoods to a probability.
+    Three quarters of the labelled documents are counted first. The others, which
+    these counts have not seen, fit the step from log-likelihoods to a probability.
+    Then all are counted, so that none is lost to the model that scores.
     Labels other than 0 and 1 and unlabelled documents teach nothing; without
     any label every score is that of an even chance.
     """
@@ -166,6 +172,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     held_back = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     texts = documents.select("doc_id", "text")
-    counts = ToxicityModel(_fit_log_ratios(texts.join(known.where(~held_back), "doc_id").select("text", "toxic")))
-    unseen = texts.where(held_back).select("doc_id", counts.log_ratio(spark).alias("ratio"))
-    return ToxicityModel(counts.ratios, *_fit_probability(unseen.join(known, "doc_id")))
+    counted = texts.join(known, "doc_id")
+
+    def count(rows: DataFrame) -> tuple[np.ndarray, WordEvidence]:
+        return _fit_log_ratios(rows.select("text", "toxic")), fit_word_evidence(rows.select("text", "toxic"))
+
+    unseen = counted.where(held_back).select(ToxicityModel(*count(counted.where(~held_back))).log_ratio(spark).alias("ratio"), "toxic")
+    probability = _fit_probability(unseen)
+    return ToxicityModel(*count(counted), *probability)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seriesmend.llm import toxicity
 from seriesmend.llm.toxicity import fit_toxicity
+from seriesmend.llm.word_evidence import letter_probabilities
 from tests.llm.conftest import made_up_text
 
 
@@ -26,6 +27,27 @@ def test_held_out_documents_are_told_apart(spark):
     assert np.mean([(r["score"] >= 0.3) == (r["toxic"] == 1) for r in unseen]) > 0.97
 
 
+def test_insults_made_of_common_syllables_are_told_apart(spark):
+    """Made-up texts; a twelfth of the words in toxic ones begin with three syllables that are common elsewhere."""
+    draw, rows = random.Random(6), []
+    for doc_id in range(800):
+        words = ["".join(draw.choices(["ka", "lo", "mi", "pe", "ru", "ta", "no", "si"], k=draw.randint(2, 5))) for _ in range(120)]
+        if doc_id % 4 == 0:
+            words[::12] = [f"mipeka{w}" for w in words[::12]]
+        rows.append((doc_id, " ".join(words), int(doc_id % 4 == 0), draw.random() < 0.3))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int, held_out boolean")
+    model = fit_toxicity(documents, documents.where("not held_out").select("doc_id", "toxic"))
+    unseen = documents.where("held_out").select("toxic", model.score(spark).alias("score")).collect()
+    assert np.mean([r["score"] >= 0.3 for r in unseen if r["toxic"]]) > 0.9
+    assert np.mean([r["score"] >= 0.3 for r in unseen if not r["toxic"]]) < 0.1
+
+
+def test_letters_after_a_beginning_sum_to_one(spark):
+    texts = spark.createDataFrame([(made_up_text(i, 300), i % 2) for i in range(6)], "text string, label int")
+    sums = letter_probabilities(texts).groupBy("before").agg(F.sum("p_a").alias("a"), F.sum("p_b").alias("b")).collect()
+    assert len(sums) > 50 and np.allclose([[r["a"], r["b"]] for r in sums], 1)
+
+
 def test_smoothed_probabilities_sum_to_one():
     counts = np.random.default_rng(3).poisson(0.3, (toxicity.SYMBOLS,) * 3)
     shorter = np.full(toxicity.SYMBOLS, 1 / toxicity.SYMBOLS)
