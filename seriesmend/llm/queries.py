@@ -5,19 +5,33 @@ Each function takes the session and the folder of the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmend.llm.alignment import align_tokenizers
 from seriesmend.llm.byte_pairs import BytePairCodec, token_count
 from seriesmend.llm.decontamination import find_leaks
 from seriesmend.llm.digests import byte_information, compare
+from seriesmend.llm.fill_in_middle import fill_in_middle, restored
 from seriesmend.llm.lines import drop_common_lines
 from seriesmend.llm.neighbours import with_next_text
 from seriesmend.llm.personal_data import KINDS, find_personal_data
 from seriesmend.llm.quality import rate_documents
 from seriesmend.llm.repeats import drop_repeated_bytes, drop_repeated_words
 from seriesmend.llm.simhash import near_duplicates
+from seriesmend.llm.token_files import read_token_ids, write_token_ids
 from seriesmend.llm.toxicity import fit_toxicity
+from seriesmend.session import scratch_path
+
+
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+
+
+def vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +136,25 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = documents_of(spark, data_dir).select("doc_id", codec.encode().alias("token_ids"))
     decoded = encoded.select("doc_id", "token_ids", codec.decode().alias("decoded"))
     return decoded.select("doc_id", token_count().alias("n_tokens"), sha256("token_ids").alias("ids_sha256"), sha256("decoded").alias("decoded_sha256"))
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged so that its middle comes last, and the text rebuilt from that, as digests."""
+    rearranged = documents_of(spark, data_dir).select("doc_id", fill_in_middle().alias("own")).select("doc_id", "own.*")
+    rebuilt = F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return rearranged.select("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars", sha256("output").alias("output_sha256"), rebuilt)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual these matches are in all of them."""
+    aligned = align_tokenizers(documents_of(spark, data_dir), vocabulary(BYTE_LEVEL_FILE), vocabulary(PIECE_FILE))
+    digest = F.when(F.col("groups") == "", "").otherwise(sha256("groups"))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def written_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids, written to files in document order and read back, as place, number and checksum."""
+    path = scratch_path(spark, "token-ids")
+    write_token_ids(documents_of(spark, data_dir), path, vocabulary(BYTE_LEVEL_FILE))
+    found = read_token_ids(spark, path)
+    return found.select("doc_id", "start", token_count().alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
