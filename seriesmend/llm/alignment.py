@@ -22,13 +22,16 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmend.llm.distinct_words import blocks, byte_level_words, numbered, shared_file, spread_out
+from seriesmend.llm.distinct_words import ByteLevelWords, blocks, byte_level_words, numbered, shared_file, spread_out
 
 SPACE_SIGN = "▁"
 
 #: Count vectors that one task adds up.
 BRANCHES = 16
 
+#: Words aligned at once.
+WORDS = 1 << 14
+
 
 class PairIndex:
     """Numbers n different 64-bit keys from 0 to n - 1. Stored keys verify what is looked up.
@@ -138,8 +141,14 @@ def _written(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray, n
     return ["".join(parts[x:y]) for x, y in zip([0, *cuts], cuts)]
 
 
-def align_words(words: list[str], a: object, b: object, index: PairIndex, written: bool) -> Aligned:
+def align_words(words: list[str], a: ByteLevelWords, b: PieceWords, index: PairIndex, written: bool) -> Aligned:
     """Align different words, each once. A word is sound if both tokenizers keep its bytes."""
+    parts = [_align(words[at : at + WORDS], a, b, index, written) for at in range(0, max(len(words), 1), WORDS)]
+    columns = ("sound", "n_a", "n_b", "n_links", "links")
+    return Aligned(*(np.concatenate([getattr(part, name) for part in parts]) for name in columns), [g for part in parts for g in part.groups])
+
+
+def _align(words: list[str], a: ByteLevelWords, b: PieceWords, index: PairIndex, written: bool) -> Aligned:
     ids_a, n_a = a.encode(words)
     found_b = b.encode(words)
     sound = np.array([b"".join(map(b.tokens.__getitem__, ids)) == word.encode() for word, ids in zip(words, found_b)], bool)

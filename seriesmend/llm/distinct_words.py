@@ -26,10 +26,11 @@ from seriesmend.llm.byte_pairs import SAFE_CUT
 MAX_FILE_BYTES = 64 << 20
 
 #: Bytes of text whose words are numbered together.
-BLOCK = 16 << 20
+BLOCK = 8 << 20
 
-#: Words that the tokenizers library gets as one string.
+#: Words that the tokenizers library gets as one string, and strings it gets at once: its results are large.
 JOINED = 1000
+STRINGS = 8
 
 
 def shared_file(spark: SparkSession, path: str) -> Broadcast:
@@ -78,6 +79,8 @@ class ByteLevelWords:
     """A byte-level BPE vocabulary of the tokenizers library; strings that look like special tokens are ordinary text."""
 
     def __init__(self, file: bytes):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(file)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
@@ -95,8 +98,10 @@ class ByteLevelWords:
             if at == len(words) or at - first == JOINED or words[at][:1] not in (" ", "\n") or words[at - 1][-1:].isspace() or not words[at - 1]:
                 strings.append("".join(words[first:at]))
                 first = at
-        found = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = np.concatenate([np.zeros(0, np.int64), *(np.array(e.ids, np.int64) for e in found)])
+        encode, ids = self.tokenizer.encode_batch_fast, [np.zeros(0, np.int64)]
+        for at in range(0, len(strings), STRINGS):
+            ids += [np.array(found.ids, np.int64) for found in encode(strings[at : at + STRINGS], add_special_tokens=False)]
+        ids = np.concatenate(ids)
         ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in words]), "right")
         return ids, np.diff(ends, prepend=0)
 
