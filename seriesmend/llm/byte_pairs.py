@@ -55,6 +55,21 @@ class BytePairCodec:
         with open(path, "rb") as file:
             self.ranks = spark.sparkContext.broadcast(file.read())
 
+    def encode_and_decode(self, text: str = "text") -> Column:
+        """token_ids as from ``encode``, and decoded as from ``decode`` of them, by one Python worker for each task."""
+        ranks = self.ranks
+
+        @F.arrow_udf("struct<token_ids:binary,decoded:binary>")
+        def both(texts: pa.Array) -> pa.Array:
+            encoding, ids, decoded = _encoding(ranks), [], []
+            for text in texts:
+                found = [np.array(encoding.encode_ordinary(part), "<u4") for part in parts(text.as_py() or "")]
+                ids.append(b"".join(part.tobytes() for part in found))
+                decoded.append(b"".join(encoding.decode_bytes(part.tolist()) for part in found))
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], names=["token_ids", "decoded"])
+
+        return both.asNondeterministic()(F.col(text))
+
     def encode(self, text: str = "text") -> Column:
         """Token ids of each whole text as little-endian unsigned 32-bit integers; none for a null or empty text.
 

@@ -132,9 +132,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's byte-level BPE ids, and the text decoded from them, as counts and digests."""
-    codec = BytePairCodec(spark)
-    encoded = documents_of(spark, data_dir).select("doc_id", codec.encode().alias("token_ids"))
-    decoded = encoded.select("doc_id", "token_ids", codec.decode().alias("decoded"))
+    decoded = documents_of(spark, data_dir).select("doc_id", BytePairCodec(spark).encode_and_decode().alias("own")).select("doc_id", "own.*")
     return decoded.select("doc_id", token_count().alias("n_tokens"), sha256("token_ids").alias("ids_sha256"), sha256("decoded").alias("decoded_sha256"))
 
 
