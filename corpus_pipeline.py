@@ -54,9 +54,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document its token ids, as packed unsigned 32-bit integers, and whether they decode to its text."""
-    codec = BytePairCodec(spark)
-    encoded = docs.select("doc_id", "text", codec.encode().alias("token_ids"))
-    same = codec.decode() == F.coalesce("text", F.lit("")).cast("binary")
+    encoded = docs.select("doc_id", "text", BytePairCodec(spark).encode_and_decode().alias("own")).select("doc_id", "text", "own.*")
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", token_count().alias("n_tokens"), "token_ids", same.alias("decodes"))
 
 
