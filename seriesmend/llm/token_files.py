@@ -23,6 +23,9 @@ from seriesmend.llm.distinct_words import blocks, byte_level_words, numbered, sh
 
 BLOCK_IDS = 1 << 16
 
+#: Bytes of text whose words are encoded together; the more, the fewer are encoded again.
+BLOCK_BYTES = 16 << 20
+
 #: Documents share a chunk until it has so many ids.
 CHUNK_IDS = 1 << 20
 
@@ -64,7 +67,7 @@ def unpack(packed: bytes, ends: list[int], n: int) -> np.ndarray:
 def _chunks(vocabulary: Broadcast, end_id: int, bits: int) -> Callable:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before, tokenizer = TaskContext.get().partitionId(), 0, byte_level_words(vocabulary)
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=BLOCK_BYTES):
             words, which, starts = numbered(text or "" for text in batch.column(1).to_pylist())
             ids, sizes = tokenizer.encode(words)
             # The end of a document is one more word.
