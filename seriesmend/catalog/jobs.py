@@ -10,7 +10,7 @@ from seriesmend.operators import records
 from seriesmend.operators.dedup import clean_readings
 from seriesmend.plans.job import run_job
 from seriesmend.session import scratch_path
-from seriesmend.sources.csv import read_readings_csv, write_readings_csv
+from seriesmend.sources.csv import read_readings_csv, replace_readings_csv
 
 MINUTE_FEED = "landing/minute/"
 DAILY_FEED = "landing/daily/"
@@ -28,6 +28,7 @@ def run_default_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lines=_feed(spark, data_dir, MINUTE_FEED),
         output_path=scratch_path(spark, "default-job"),
+        replace=True,
         step_ms=MINUTE_MS,
         fill=True,
         method="previous",
@@ -42,6 +43,7 @@ def run_shipped_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lines=_feed(spark, data_dir, DAILY_FEED),
         output_path=scratch_path(spark, "shipped-job"),
+        replace=True,
         layout=records.SHIPPED_LAYOUT,
         step_ms=DAY_MS,
         fill=False,
@@ -56,6 +58,7 @@ def run_shipped_job_filled(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lines=_feed(spark, data_dir, DAILY_FEED),
         output_path=scratch_path(spark, "shipped-job-filled"),
+        replace=True,
         layout=records.SHIPPED_LAYOUT,
         step_ms=DAY_MS,
         fill=True,
@@ -69,5 +72,5 @@ def sink_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned readings written as CSV with a header per file, read back."""
     clean = clean_readings(table(spark, data_dir, "readings"))
     path = scratch_path(spark, "readings-csv")
-    write_readings_csv(clean.withColumnRenamed("ts_ms", "timestamp"), path)
+    replace_readings_csv(clean.withColumnRenamed("ts_ms", "timestamp"), path)
     return read_readings_csv(spark, path)

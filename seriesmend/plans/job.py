@@ -8,7 +8,8 @@ every gap is filled. Output is CSV, range-cut by device so a device never
 spans two files, and sorted device-first or sensor-first inside each file.
 
 Options are checked before any folder is touched, and input and output paths
-may not overlap, because the output folder is replaced as a whole.
+may not overlap. Output folders appear only when they are complete, so a job that
+failed or was stopped can be run again.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from seriesmend.operators.dedup import first_arrival
 from seriesmend.operators.gaps import fill_gaps, fill_rule, _check_step
 from seriesmend.operators.ranges import order_readings
 from seriesmend.sources.csv import read_readings_csv, write_readings_csv
+from seriesmend.sources.folders import whole_folder
 from seriesmend.sources.lines import read_landed_files, scan_lines
 
 ARRIVAL = ("received_at", "file_path", "line_no")
@@ -31,7 +33,11 @@ ARRIVAL = ("received_at", "file_path", "line_no")
 
 @dataclass(frozen=True)
 class JobOptions:
-    """Options of the job. With ``sep_regex``, ``sep`` is a regular expression."""
+    """Options of the job.
+
+    With ``sep_regex``, ``sep`` is a regular expression. With ``replace``, the folders
+    take the place of earlier ones, which are kept under other names.
+    """
 
     output_path: str
     rejects_path: str | None = None
@@ -47,6 +53,7 @@ class JobOptions:
     constant: float = 1.0
     order: str = "device"
     partitions: int | None = None
+    replace: bool = False
 
     def check(self) -> None:
         if not self.output_path:
@@ -116,7 +123,7 @@ def run_job(
 ) -> JobResult:
     """Run the job over a line table or the landed files under ``input_path``.
 
-    The output and rejects folders must be new: nothing that exists is replaced.
+    Without the option ``replace``, the output and rejects folders must be new.
     """
     opts = JobOptions(**options)
     if (lines is None) == (input_path is None):
@@ -127,6 +134,7 @@ def run_job(
     if lines is None:
         lines = read_landed_files(spark, input_path, opts.encoding)
     ordered, rejects = job_rows(lines, opts)
-    rejects.write.parquet(rejects_path)
-    write_readings_csv(ordered, opts.output_path)
+    with whole_folder(spark, rejects_path, opts.replace) as new_rejects, whole_folder(spark, opts.output_path, opts.replace) as new_output:
+        rejects.write.parquet(new_rejects)
+        write_readings_csv(ordered, new_output)
     return JobResult(opts.output_path, rejects_path)

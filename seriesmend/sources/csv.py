@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmend.sources.folders import whole_folder
+
 READINGS_CSV_SCHEMA = "device_id STRING, sensor_id INT, timestamp BIGINT, value FLOAT"
 READINGS_CSV_COLUMNS = ("device_id", "sensor_id", "timestamp", "value")
 
@@ -34,6 +36,12 @@ def write_readings_csv(df: DataFrame, path: str) -> None:
     df.select(*READINGS_CSV_COLUMNS).write.options(**_OPTIONS).csv(path)
 
 
+def replace_readings_csv(df: DataFrame, path: str) -> None:
+    """Write the readings as ``write_readings_csv`` does, then put the folder in the place of an earlier one, which is kept beside it."""
+    with whole_folder(df.sparkSession, path, replace=True) as written:
+        write_readings_csv(df, written)
+
+
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a readings CSV folder back, header skipped in every file."""
     # A quoted empty field would read as null, like an unquoted one, because
