@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seriesmend.catalog import table
 from seriesmend.functions.values import float32_valid, parse_float32
-from seriesmend.operators import dedup, gaps
+from seriesmend.operators import dedup, faults, gaps
 from seriesmend.plans.curate import annotated_readings, curate
 
 QUARTER_HOUR_MS = 900_000
@@ -176,3 +176,27 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     late = F.unix_micros("received_at") - F.col("ts_ms") * 1000 > 3_600_000_000
     counts = _readings(spark, data_dir).groupBy("device_id", "sensor_id").agg(F.count("*").alias("readings"), F.count_if(late).alias("late"))
     return counts.withColumn("late_share", F.col("late") / F.col("readings"))
+
+
+def hourly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-weighted hourly averages per series, so that sensors of any cadence can be charted together."""
+    return faults.hourly_averages(clean_readings(spark, data_dir))
+
+
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that sent one value for six hours or more."""
+    return faults.stuck_sensors(clean_readings(spark, data_dir))
+
+
+def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of whole devices for over 2.5 hours, which point to lost connections rather than single sensors."""
+    return faults.device_outages(_readings(spark, data_dir))
+
+
+BACKTEST_STEP_MS = 300_000
+
+
+def fill_method_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of each filling method per series, to choose one by: known readings are hidden and filled back."""
+    rules = {name: gaps.fill_rule(name, FILL_CONSTANT) for name in ("constant", "previous", "linear")}
+    return faults.backtest_fill(clean_readings(spark, data_dir), BACKTEST_STEP_MS, rules)

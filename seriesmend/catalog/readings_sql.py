@@ -188,3 +188,41 @@ SELECT device_id, sensor_id, count(*) AS readings, late, late / count(*) AS late
   FROM readings)
 GROUP BY device_id, sensor_id, late
 """
+
+_FINITE = f"SELECT * FROM ({CLEAN_READINGS_SQL}) WHERE isfinite(value)"
+
+HOURLY_AVERAGES_SQL = f"""
+WITH held AS (
+  SELECT *, least(ts_ms + 3600000, coalesce(lead(ts_ms) OVER (PARTITION BY device_id, sensor_id ORDER BY ts_ms), ts_ms + 3600000)) AS until
+  FROM ({_FINITE})
+), parts AS (
+  SELECT *, unnest([ts_ms // 3600000 * 3600000, ts_ms // 3600000 * 3600000 + 3600000]) AS hour_ms FROM held
+), timed AS (
+  SELECT *, least(until, hour_ms + 3600000) - greatest(ts_ms, hour_ms) AS ms FROM parts
+)
+SELECT device_id, sensor_id, hour_ms, CAST(sum(ms) AS BIGINT) AS covered_ms, sum(CAST(value AS DOUBLE) * ms) / sum(ms) AS mean_value,
+  min(value) AS min_value, max(value) AS max_value
+FROM timed WHERE ms > 0 GROUP BY ALL
+"""
+
+STUCK_SENSORS_SQL = f"""
+WITH marked AS (
+  SELECT *, CASE WHEN value = lag(value) OVER (PARTITION BY device_id, sensor_id ORDER BY ts_ms) THEN 0 ELSE 1 END AS starts
+  FROM ({CLEAN_READINGS_SQL}) WHERE value IS NOT NULL
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY device_id, sensor_id ORDER BY ts_ms) AS run FROM marked
+)
+SELECT device_id, sensor_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, min(value) AS value, count(*) AS readings
+FROM numbered GROUP BY device_id, sensor_id, run HAVING max(ts_ms) - min(ts_ms) >= 21600000 AND count(*) >= 6
+"""
+
+DEVICE_OUTAGES_SQL = """
+WITH times AS (SELECT DISTINCT device_id, ts_ms FROM readings),
+silences AS (
+  SELECT device_id, ts_ms AS start_ms, lead(ts_ms) OVER (PARTITION BY device_id ORDER BY ts_ms) AS end_ms FROM times
+), sensors AS (
+  SELECT device_id, sensor_id, min(ts_ms) AS begun, max(ts_ms) AS ended FROM readings GROUP BY ALL
+)
+SELECT device_id, start_ms, end_ms, count(*) AS interrupted FROM silences JOIN sensors USING (device_id)
+WHERE end_ms - start_ms > 9000000 AND begun <= start_ms AND ended >= end_ms GROUP BY ALL
+"""

@@ -36,6 +36,9 @@ from seriesmend.functions.timestamps import utc_day
 KINDS = ("interior", "leading", "trailing", "all_invalid")
 # Fill rows are generated in blocks so that no array grows with the gap size.
 _BLOCK = 4096
+# The blocks of gaps with more rows are dealt out to all tasks.
+LONG_GAP = 1 << 22
+_CENTURY_MS = 36_525 * 86_400_000
 
 
 @dataclass(frozen=True)
@@ -248,8 +251,17 @@ def expand_gaps(
     Position 0 of each row's sequence is the row itself, kept when valid;
     positions 1..n are its gap's rows. Two generators bound the arrays.
     """
+    return _expand_blocks(_blocks(annotated), step_ms, rule, series, time, value, carry)
+
+
+def _blocks(annotated: DataFrame) -> DataFrame:
+    return annotated.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("long"), _floor_div(F.col("_n"), _BLOCK))))
+
+
+def _expand_blocks(
+    blocks: DataFrame, step_ms: int, rule: FillRule, series: Sequence[str], time: str, value: str, carry: Sequence[str]
+) -> DataFrame:
     n = F.col("_n")
-    blocks = annotated.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("long"), _floor_div(n, _BLOCK))))
     lo = F.col("_blk") * _BLOCK
     idx = blocks.withColumn("_i", F.explode(F.sequence(lo, F.least(lo + (_BLOCK - 1), n))))
     idx = idx.filter((F.col("_i") > 0) | F.col(value).isNotNull())
@@ -278,14 +290,51 @@ def fill_gaps(
     carry: Sequence[str] = (),
     bucket_ms: int | None = None,
     max_fill_rows: int | None = None,
+    long_gap: int | None = None,
 ) -> DataFrame:
     """Complete series: valid rows plus filled gaps of the chosen kinds.
 
-    ``df`` has one row per (series, time), ``value`` null when invalid.
+    ``df`` has one row per (series, time), ``value`` null when invalid. Rows of a
+    gap with more than ``long_gap`` of them are generated by many tasks, which costs a
+    few small stages. By default that holds from 4 million rows, at cadences where a
+    century has more: one task can fill longer gaps of coarser cadences.
     """
     rule = fill_rule(method, constant)
     annotated = annotate_gaps(df, step_ms, series, time, value, carry, kinds, bucket_ms, max_fill_rows)
-    return expand_gaps(annotated, step_ms, rule, series, time, value, carry)
+    deal = long_gap is not None or _CENTURY_MS // step_ms > LONG_GAP
+    long_gap = long_gap or LONG_GAP
+    if not deal or (max_fill_rows is not None and max_fill_rows <= long_gap):
+        return expand_gaps(annotated, step_ms, rule, series, time, value, carry)
+    short = annotated.withColumn("_n", F.when(F.col("_n") > long_gap, F.lit(0)).otherwise(F.col("_n")).cast("long"))
+    near = expand_gaps(short, step_ms, rule, series, time, value, carry)
+    edges = bucket_edges(df, step_ms * min(long_gap, _BLOCK), series, time, value, carry)
+    long = annotate_gaps(edges, step_ms, series, time, value, carry, kinds, bucket_ms).where(F.col("_n") > long_gap)
+    # A given number of partitions, as Spark would put so few small rows into one.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _blocks(long).repartition(tasks, *series, "_t0", "_blk")
+    far = _expand_blocks(dealt, step_ms, rule, series, time, value, carry).where(F.col("origin") != "observed")
+    return near.unionByName(far)
+
+
+def bucket_edges(df: DataFrame, width: int, series: Sequence[str], time: str, value: str, carry: Sequence[str]) -> DataFrame:
+    """The first and last row and the first and last valid row of each time bucket of a series.
+
+    A gap longer than ``width`` begins and ends at such rows, so it is the same
+    among these few as among all.
+    """
+    row, t = F.struct(time, value, *carry), F.col(time)
+    valid = F.when(F.col(value).isNotNull(), t)
+    found = df.where(t.isNotNull()).groupBy(*series, _floor_div(t, width).alias("_bucket")).agg(
+        F.min_by(row, t).alias("_first"), F.min_by(row, valid).alias("_valid"), F.max_by(row, valid).alias("_last_valid"), F.max_by(row, t).alias("_last")
+    )
+    at = {name: F.col(name)[time] for name in ("_first", "_valid", "_last_valid", "_last")}
+    different = F.array(
+        F.col("_first"),
+        F.when(at["_valid"] > at["_first"], F.col("_valid")),
+        F.when(at["_last_valid"] > at["_valid"], F.col("_last_valid")),
+        F.when(at["_last"] > F.greatest(at["_first"], at["_last_valid"]), F.col("_last")),
+    )
+    return found.select(*series, F.inline(F.array_compact(different)))
 
 
 def gap_counts(annotated: DataFrame, series: Sequence[str] = ("device_id", "sensor_id")) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seriesmend.operators.dedup import clean_readings
-from seriesmend.operators.gaps import KINDS, FillRule, annotate_gaps, expand_gaps, fill_rule
+from seriesmend.operators.gaps import KINDS, FillRule, annotate_gaps, fill_gaps
 
 SERIES = ("device_id", "sensor_id")
 
@@ -46,8 +45,7 @@ def curate(
     ``carry`` columns (the arrival number included, if named) come from the
     row itself for observed rows and from the row closing the gap otherwise.
     """
-    rule = fill_rule(method, constant)
-    annotated = annotated_readings(readings, step_ms, kinds, carry, series, time, order_by, raw_value)
-    out = expand_gaps(annotated, step_ms, rule, series=series, time=time, carry=[order_by, *[c for c in carry if c != order_by]])
-    cols = [*series, time, "value", "origin", *carry]
-    return out.select(*[F.col(c) for c in cols])
+    keep = [c for c in carry if c != order_by]
+    clean = clean_readings(readings, keys=[*series, time], order_by=order_by, raw_value=raw_value, keep=keep)
+    out = fill_gaps(clean, step_ms, method, constant, kinds, series, time, carry=[order_by, *keep])
+    return out.select(*series, time, "value", "origin", *carry)
