@@ -28,9 +28,12 @@ from pyspark.sql import functions as F
 from seriesmend.llm.texts import hashes, utf8
 from seriesmend.session import scratch_path
 
-#: Cells of each of the sketch's two rows, as a power of two, from 14. Fewer cells let more unique windows
-#: through to the exact grouping, which costs time but changes no result.
-CELL_BITS = 25
+#: Each of the sketch's two rows has a cell for so many bytes of text, about ten for each anchor, so that the share
+#: of unique windows that it lets through stays the same. They go to the exact grouping, which costs time but changes no result.
+CELL_BYTES = 8
+
+#: Cells of a row, as a power of two: 14 at least, and at most what is small enough to broadcast (32 MB).
+FEWEST_BITS, MOST_BITS = 14, 27
 
 #: Windows hashed at once in a long text.
 BLOCK = 1 << 22
@@ -123,7 +126,7 @@ def _run_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 
 def _repeated_cells(texts: DataFrame, codes: Callable, length: int, cell_bits: int) -> np.ndarray:
-    """The sketch's cells that count two or more, as bits; its size does not depend on the texts'."""
+    """The sketch's cells that count two or more, as bits."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,9 +230,12 @@ def _covered(size: int, likely: list[np.ndarray], unique: list[dict] | None, len
     return np.cumsum(covered[:-1]) > 0
 
 
-def _without_repeats(documents: DataFrame, codes: Callable, length: int, sizes: tuple[int, ...], cut: Callable, result: str, cell_bits: int) -> DataFrame:
+def _without_repeats(documents: DataFrame, codes: Callable, length: int, sizes: tuple[int, ...], cut: Callable, result: str, cell_bits: int | None) -> DataFrame:
     """Find the repeated places of each document and let ``cut`` make the result columns."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
+    if cell_bits is None:
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        cell_bits = min(max((size // CELL_BYTES).bit_length(), FEWEST_BITS), MOST_BITS)
     repeated = documents.sparkSession.sparkContext.broadcast(_repeated_cells(texts, codes, length, cell_bits))
     unique = unique_windows(texts, _all_likely_runs(codes, length, repeated, cell_bits), codes, length, sizes)
 
@@ -242,7 +248,7 @@ def _without_repeats(documents: DataFrame, codes: Callable, length: int, sizes:
     return marked.select("doc_id", shortened.asNondeterministic()("text", "spans").alias("out")).select("doc_id", "out.*")
 
 
-def drop_repeated_words(documents: DataFrame, words: int = 35, cell_bits: int = CELL_BITS) -> DataFrame:
+def drop_repeated_words(documents: DataFrame, words: int = 35, cell_bits: int | None = None) -> DataFrame:
     """Remove every word in a window of ``words`` words that also starts anywhere else, the same document included.
 
     Takes doc_id and text, and returns doc_id, n_words (before), n_removed and kept: the other words, joined by
@@ -259,7 +265,7 @@ def drop_repeated_words(documents: DataFrame, words: int = 35, cell_bits: int =
     return _without_repeats(documents, word_codes, words, (1,), cut, "struct<n_words:long,n_removed:long,kept:string>", cell_bits)
 
 
-def drop_repeated_bytes(documents: DataFrame, length: int = 200, cell_bits: int = CELL_BITS) -> DataFrame:
+def drop_repeated_bytes(documents: DataFrame, length: int = 200, cell_bits: int | None = None) -> DataFrame:
     """Remove every byte of a string of ``length`` UTF-8 bytes that also starts anywhere else, the same document included.
 
     Takes doc_id and text, and returns doc_id, n_bytes (before), n_removed, n_spans (removed stretches) and kept:
