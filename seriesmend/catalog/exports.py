@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seriesmend.catalog import table
 from seriesmend.plans import splitter
+from seriesmend.plans.outlets import outlet_report
 from seriesmend.session import scratch_path
 from seriesmend.sources.lines import decode_lines, scan_lines
 
@@ -75,3 +76,10 @@ def sink_chunked(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "chunked")
     splitter.write_chunks(kept, path, export_header(decoded))
     return splitter.read_chunks(spark, path)
+
+
+def outlet_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concentrations and days over the limit per enterprise, pollutant and month; unusable lines are written apart."""
+    report = outlet_report(scan_encoded(spark, data_dir))
+    report.set_aside.write.parquet(scratch_path(spark, "outlet-lines-set-aside"))
+    return report.months

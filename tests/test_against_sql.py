@@ -45,6 +45,8 @@ CASES = {
     "curate_daily_truncated": (readings.curate_daily_truncated, readings_sql.CURATE_DAILY_TRUNCATED_SQL),
     "curate_readings_daily_raw": (readings.curate_readings_daily_raw, readings_sql.CURATE_READINGS_DAILY_RAW_SQL),
     "late_arrival_profile": (readings.late_arrival_profile, readings_sql.LATE_ARRIVAL_PROFILE_SQL),
+    "stuck_sensors": (readings.stuck_sensors, readings_sql.STUCK_SENSORS_SQL),
+    "device_outages": (readings.device_outages, readings_sql.DEVICE_OUTAGES_SQL),
     "device_spellings": (lines.device_spellings, lines_sql.DEVICE_SPELLINGS_SQL),
     "scan_delimited": (lines.scan_delimited, lines_sql.SCAN_DELIMITED_SQL),
     "project_keys": (lines.project_keys, lines_sql.PROJECT_KEYS_SQL),
