@@ -7,13 +7,14 @@ probability. Sequences of letters also catch insults inside compounds, and words
 counted letter by letter from their beginning, those made of common syllables.
 
 Bytes fold to 32 symbols, so the sequences have 32^4 entries for any corpus. The
-table of words grows with the labelled texts. Both are broadcast.
+table of words grows with the labelled texts, of which at most ``max_labelled`` are
+used. Both are broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +22,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmend.llm.texts import utf8
-from seriesmend.llm.word_evidence import WordEvidence, fit_word_evidence, pieces
+from seriesmend.llm.word_evidence import WordEvidence, count_words, fit_word_evidence, share_of_class
 
 SYMBOLS = 32
 ORDER = 4
 SEQUENCES = SYMBOLS**ORDER
 DISCOUNT = 0.75
 
-#: Smaller log-probability differences of short sequences count as none: summed over a text,
-#: they tell its language and subject rather than its tone. Weaker evidence comes from the words.
-EVIDENCE = 3.0
+#: Labelled documents that the models learn from, at most, so that their table of words stays small enough for every task.
+MAX_LABELLED = 200_000
+
+#: The share of a toxic text's sequences that its class is expected to show in.
+SHARE = 0.01
 
 #: Sequences that a task counts at once.
 BLOCK = 1 << 22
 
 
+KINDS = ["ordinary", "toxic", "held_ordinary", "held_toxic"]
+
+
 def _fold() -> np.ndarray:
     """Each byte's symbol: white space, 26 letters, digits, other signs, three for non-ASCII."""
     symbols = np.full(256, 28, np.int32)
@@ -62,20 +68,26 @@ def sequences(text: bytes) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, SEQUENCES), np.int64)
+    """Sequences by class and by whether their text is held back."""
+    counts = np.zeros((4, SEQUENCES), np.int64)
+    waiting, sizes = [[], [], [], []], [0] * 4
+
+    def add(kind: int) -> None:
+        if waiting[kind]:
+            counts[kind] += np.bincount(np.concatenate(waiting[kind]), minlength=SEQUENCES)
+        waiting[kind], sizes[kind] = [], 0
+
     for batch in batches:
-        labels = batch.column(1).to_pylist()
-        for label in (0, 1):
-            waiting, size = [np.zeros(0, np.int32)], 0
-            for text in (t for t, own in zip(utf8(batch.column(0)), labels) if own == label):
-                waiting.append(sequences(text))
-                size += len(text)
-                if size >= BLOCK:
-                    counts[label] += np.bincount(np.concatenate(waiting), minlength=SEQUENCES)
-                    waiting, size = waiting[:1], 0
-            counts[label] += np.bincount(np.concatenate(waiting), minlength=SEQUENCES)
+        for text, toxic, held_back in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            kind = toxic + 2 * held_back
+            waiting[kind].append(sequences(text))
+            sizes[kind] += len(text)
+            if sizes[kind] >= BLOCK:
+                add(kind)
+    for kind in range(4):
+        add(kind)
     seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, counts[0, seen], counts[1, seen])], ["sequence", "ordinary", "toxic"])
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *counts[:, seen])], ["sequence", *KINDS])
 
 
 def _smoothed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -87,7 +99,7 @@ def _smoothed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 
 def log_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Per sequence, the toxic less the ordinary log-probability of its last symbol, beyond ``EVIDENCE``.
+    """Per sequence, the toxic less the ordinary log-probability of its last symbol.
 
     Both classes back off to the same counts: those of the sequence in either
     class, and below them the numbers of different symbols seen before shorter ones.
@@ -99,16 +111,17 @@ def log_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         shared = _smoothed(longer.sum(axis=0), shared)
     shared = _smoothed(both, shared)
     toxic_model, ordinary_model = (_smoothed(counts.reshape(both.shape), shared) for counts in (toxic, ordinary))
-    ratios = np.log(toxic_model) - np.log(ordinary_model)
-    return (np.sign(ratios) * np.maximum(np.abs(ratios) - EVIDENCE, 0)).astype(np.float32).ravel()
+    return (np.log(toxic_model) - np.log(ordinary_model)).ravel()
 
 
-def _fit_log_ratios(labelled: DataFrame) -> np.ndarray:
-    counted = labelled.mapInArrow(_count, "sequence long, ordinary long, toxic long")
-    totals = counted.groupBy("sequence").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
-    counts = np.zeros((2, SEQUENCES), np.int64)
-    counts[:, totals["sequence"].to_numpy(np.int64)] = totals["ordinary"], totals["toxic"]
-    return log_ratios(counts[0], counts[1])
+def _fit_sequences(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """What each sequence says, learnt without the held-back texts, and from all."""
+    counted = labelled.mapInArrow(_count, f"sequence long, {', '.join(f'{kind} long' for kind in KINDS)}")
+    totals = counted.groupBy("sequence").agg(*(F.sum(kind).alias(kind) for kind in KINDS)).toPandas()
+    counts = np.zeros((4, SEQUENCES), np.int64)
+    counts[:, totals["sequence"].to_numpy(np.int64)] = totals[KINDS].to_numpy(np.int64).T
+    part, whole = (share_of_class(log_ratios(*own), SHARE).astype(np.float32) for own in (counts[:2], counts[:2] + counts[2:]))
+    return part, whole
 
 
 def _fit_probability(rows: DataFrame) -> tuple[float, float]:
@@ -135,7 +148,7 @@ def _fit_probability(rows: DataFrame) -> tuple[float, float]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``ratios``: the log-probability difference per sequence; ``words``: that of words; the rest makes a probability of them."""
+    """``ratios``: what each sequence says for the toxic class; ``words``: what words say; the rest makes a probability of them."""
 
     ratios: np.ndarray
     words: WordEvidence
@@ -149,34 +162,33 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def mean_ratio(texts: pa.Array) -> pa.Array:
             ratios, words = shared.value
-            short = (float(ratios[sequences(t)].mean(dtype=np.float64)) if t else 0.0 for t in utf8(texts))
-            return pa.array([a + words.of_text(b) for a, b in zip(short, pieces(texts))], pa.float64())
+            return pa.array([float(ratios[sequences(t)].mean(dtype=np.float64)) + words.of_text(t) if t else 0.0 for t in utf8(texts)], pa.float64())
 
-        return mean_ratio.asNondeterministic()(F.col(text))
+        return mean_ratio.asNondeterministic()(F.lower(text))
 
     def score(self, spark: SparkSession, text: str = "text") -> Column:
         """Probability from 0 to 1 that a text is toxic."""
         return 1 / (1 + F.exp(-(self.log_ratio(spark, text) * self.slope + self.intercept)))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn from the texts of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    Three quarters of the labelled documents are counted first. The others, which
-    these counts have not seen, fit the step from log-likelihoods to a probability.
-    Then all are counted, so that none is lost to the model that scores.
+    Of more than ``max_labelled`` labels, about as many are chosen by a hash of doc_id.
+    A first model is counted on three quarters of the labelled documents. The others, which
+    it has not seen, fit the step from log-likelihoods to a probability.
+    The model that scores is counted on all. Both counts come from one pass.
     Labels other than 0 and 1 and unlabelled documents teach nothing; without
     any label every score is that of an even chance.
     """
     spark = documents.sparkSession
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    held_back = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    texts = documents.select("doc_id", "text")
-    counted = texts.join(known, "doc_id")
-
-    def count(rows: DataFrame) -> tuple[np.ndarray, WordEvidence]:
-        return _fit_log_ratios(rows.select("text", "toxic")), fit_word_evidence(rows.select("text", "toxic"))
-
-    unseen = counted.where(held_back).select(ToxicityModel(*count(counted.where(~held_back))).log_ratio(spark).alias("ratio"), "toxic")
-    probability = _fit_probability(unseen)
-    return ToxicityModel(*count(counted), *probability)
+    share = min(1.0, max_labelled / max(known.count(), 1))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("chosen")), F.lit(1_000_000_007)) < share * 1_000_000_007)
+    # At most about max_labelled rows of two numbers, so texts need no shuffle.
+    counted = documents.select("doc_id", F.lower("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    counted = counted.select("text", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("held_back"))
+
+    models = [ToxicityModel(*both) for both in zip(_fit_sequences(counted), fit_word_evidence(count_words(counted)))]
+    probability = _fit_probability(counted.where("held_back").select(models[0].log_ratio(spark).alias("ratio"), "toxic"))
+    return replace(models[1], intercept=probability[0], slope=probability[1])

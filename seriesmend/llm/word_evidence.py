@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,16 +35,25 @@ INVERSE = np.uint64(pow(FACTOR, -(BLOCK + 2), 1 << 64))
 VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
+#: The characters between words, as ``IN_WORD`` has them.
+NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-def pieces(column: pa.Array) -> Iterator[list[bytes]]:
-    """Each text in lower case, as pieces of at most ``BLOCK`` bytes that end between words where they can."""
-    for text in utf8(pc.utf8_lower(column.cast(pa.large_string()))):
-        found, start = [], 0
-        while len(text) - start > BLOCK:
-            end = max(text.rfind(sign, start, start + BLOCK) for sign in (b" ", b"\n")) + 1 or start + BLOCK
-            found.append(text[start:end])
-            start = end
-        yield [*found, text[start:]]
+COUNTS = ["a", "b", "part_a", "part_b"]
+
+
+def share_of_class(ratios: np.ndarray, share: float) -> np.ndarray:
+    """How much likelier each part of a text is if a share of the parts comes from class 1 than if none does, from log-ratios."""
+    return np.log1p(share * np.expm1(np.minimum(ratios, 20)))
+
+
+def pieces(text: bytes) -> list[bytes]:
+    """A text as pieces of at most ``BLOCK`` bytes that end between words where they can."""
+    found, start = [], 0
+    while len(text) - start > BLOCK:
+        end = max(text.rfind(sign, start, start + BLOCK) for sign in (b" ", b"\n")) + 1 or start + BLOCK
+        found.append(text[start:end])
+        start = end
+    return [*found, text[start:]]
 
 
 def beginnings(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,27 +74,37 @@ def beginnings(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(start == places - 1, np.uint64(0), np.roll(number, 1)), number, codes[places]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(texts: list[bytes], toxic: int) -> pa.RecordBatch:
-        before, number, codes = beginnings(b" ".join(texts))
-        _, at, n = np.unique(number, return_index=True, return_counts=True)
-        none = np.zeros(len(n), np.int64)
-        columns = [before[at].view(np.int64), number[at].view(np.int64), codes[at].astype(np.int32), none if toxic else n, n if toxic else none]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["before", "number", "letter", "a", "b"])
+def count_words(labelled: DataFrame) -> DataFrame:
+    """How often each word stands in the texts of (text, toxic 0 or 1, held_back): a and b by class, part_a and part_b without held-back texts."""
+    words = labelled.select(F.explode(F.split("text", NO_WORD)).alias("word"), "toxic", "held_back").where("word != ''")
+    ordinary, toxic = (F.col("toxic") == label for label in (0, 1))
+    counted = {"a": ordinary, "b": toxic, "part_a": ordinary & ~F.col("held_back"), "part_b": toxic & ~F.col("held_back")}
+    return words.groupBy("word").agg(*(F.count_if(rows).alias(name) for name, rows in counted.items()))
+
 
-    waiting, sizes = ([], []), [0, 0]
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words as counts of their beginnings, added up within blocks of words."""
+
+    def spelled(words: list[bytes], counts: list[np.ndarray]) -> pa.RecordBatch:
+        before, number, codes = beginnings(b" ".join(words))
+        _, at, same = np.unique(number, return_index=True, return_inverse=True)
+        # Each word has a place for every byte and one for its end.
+        places = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        totals = [np.bincount(same, c[places]).astype(np.int64) for c in np.array(counts, float).T]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (before[at].view(np.int64), number[at].view(np.int64), codes[at].astype(np.int32), *totals)], ["before", "number", "letter", *COUNTS])
+
+    words, counts, size = [], [], 0
     for batch in batches:
-        for text, label in zip(pieces(batch.column(0)), batch.column(1).to_pylist()):
-            for piece in text:
-                if sizes[label] + len(piece) + 1 > BLOCK and waiting[label]:
-                    yield counted(waiting[label], label)
-                    waiting[label].clear()
-                    sizes[label] = 0
-                waiting[label].append(piece)
-                sizes[label] += len(piece) + 1
-    for label in (0, 1):
-        if waiting[label]:
-            yield counted(waiting[label], label)
+        for word, *own in zip(utf8(batch.column(0)), *(batch.column(name).to_pylist() for name in COUNTS)):
+            for piece in pieces(word):
+                if size + len(piece) + 1 > BLOCK and words:
+                    yield spelled(words, counts)
+                    words, counts, size = [], [], 0
+                words.append(piece)
+                counts.append(own)
+                size += len(piece) + 1
+    if words:
+        yield spelled(words, counts)
 
 
 def _discounted(n):
@@ -94,46 +112,54 @@ def _discounted(n):
     return F.when(n > 1, n - DISCOUNT).otherwise(0.0)
 
 
-def letter_probabilities(labelled: DataFrame) -> DataFrame:
-    """From (text, label 0 or 1): per beginning of a word, its last letter's probability in each class (p_a, p_b).
+def letter_probabilities(words: DataFrame) -> DataFrame:
+    """From ``count_words``: per beginning of a word, its last letter's probability in each class (p_a, p_b, p_part_a, p_part_b).
 
-    ``rest_a`` and ``rest_b`` are the shares of the shorter distribution after the beginning without that letter.
+    ``rest_a`` and so on are the shares of the shorter distribution after the beginning without that letter.
     """
-    counts = labelled.mapInArrow(_count, "before long, number long, letter int, a long, b long").repartition("before")
-    counts = counts.groupBy("before", "number", "letter").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).withColumn("both", F.col("a") + F.col("b"))
+    spelled = words.mapInArrow(_spell, f"before long, number long, letter int, {', '.join(f'{name} long' for name in COUNTS)}").repartition("before")
+    counts = spelled.groupBy("before", "number", "letter").agg(*(F.sum(name).alias(name) for name in COUNTS))
     same = Window.partitionBy("before")
-    for kind in ("a", "b", "both"):
-        total = F.sum(kind).over(same)
-        counts = counts.withColumn(f"total_{kind}", total).withColumn(f"rest_{kind}", F.when(total > 0, 1 - F.sum(_discounted(F.col(kind))).over(same) / total).otherwise(1.0))
-    # Letters after a beginning are few, so their share there stands for the lowest distribution.
-    counts = counts.withColumn("p_both", _discounted(F.col("both")) / F.col("total_both") + F.col("rest_both") / F.count("*").over(same))
-    for kind in ("a", "b"):
-        kept = F.when(F.col(f"total_{kind}") > 0, _discounted(F.col(kind)) / F.col(f"total_{kind}")).otherwise(0.0)
-        counts = counts.withColumn(f"p_{kind}", kept + F.col(f"rest_{kind}") * F.col("p_both"))
+    for a, b, both in (("a", "b", "both"), ("part_a", "part_b", "part_both")):
+        counts = counts.withColumn(both, F.col(a) + F.col(b))
+        for kind in (a, b, both):
+            total = F.sum(kind).over(same)
+            rest = F.when(total > 0, 1 - F.sum(_discounted(F.col(kind))).over(same) / total).otherwise(1.0)
+            kept = F.when(total > 0, _discounted(F.col(kind)) / total).otherwise(0.0)
+            # Letters after a beginning are few, so their share there stands for the lowest distribution.
+            counts = counts.withColumn(f"kept_{kind}", kept).withColumn(f"rest_{kind}", rest).withColumn("letters", F.count("*").over(same))
+        shorter = F.col(f"kept_{both}") + F.col(f"rest_{both}") / F.col("letters")
+        for kind in (a, b):
+            counts = counts.withColumn(f"p_{kind}", F.col(f"kept_{kind}") + F.col(f"rest_{kind}") * shorter)
     return counts
 
 
+def _own_place(numbers: np.ndarray, places: int) -> np.ndarray:
+    """Where a number belongs among so many places, in order of the numbers."""
+    return ((numbers >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class WordEvidence:
     """A hash table from beginnings to log-ratios: numbers in order, each at or after its own place, 0 where none is."""
 
     numbers: np.ndarray
     ratios: np.ndarray
-    bits: int
+    places: int
 
     @classmethod
     def of(cls, numbers: np.ndarray, ratios: np.ndarray) -> WordEvidence:
         order, count = np.argsort(numbers), np.arange(len(numbers))
-        bits = (2 * len(numbers) + 1).bit_length()
-        places = np.maximum.accumulate((numbers[order] >> np.uint64(64 - bits)).astype(np.int64) - count) + count
-        size = max(1 << bits, places.max(initial=0) + 1) + 1
-        table = cls(np.zeros(size, np.uint64), np.zeros(size, np.float32), bits)
+        own = 2 * len(numbers) + 1
+        places = np.maximum.accumulate(_own_place(numbers[order], own) - count) + count
+        size = max(own, places.max(initial=0) + 1) + 1
+        table = cls(np.zeros(size, np.uint64), np.zeros(size, np.float32), own)
         table.numbers[places], table.ratios[places] = numbers[order], ratios[order]
         return table
 
     def find(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which numbers are known, and their log-ratios, 0 for others."""
-        at, left = (numbers >> np.uint64(64 - self.bits)).astype(np.int64), np.arange(len(numbers))
+        at, left = _own_place(numbers, self.places), np.arange(len(numbers))
         while len(left):
             held = self.numbers[at[left]]
             left = left[(held != 0) & (held < numbers[left])]
@@ -150,20 +176,27 @@ class WordEvidence:
         ratios[first] = self.find(before[first] ^ OTHER)[1]
         return np.add.reduceat(ratios, np.r_[0, np.flatnonzero(codes[:-1] == 0) + 1]) if len(ratios) else ratios
 
-    def of_text(self, text: list[bytes]) -> float:
-        """Per word, how much likelier a text is if a share of its words comes from class 1 than if none does."""
-        words = [self.of_words(piece) for piece in text]
-        return sum(np.log1p(SHARE * np.expm1(np.minimum(w, 20))).sum(dtype=float) for w in words) / max(sum(map(len, words)), 1)
+    def of_text(self, text: bytes) -> float:
+        """Per word, how much likelier a text is if a share of its words comes from class 1 than if none does.
+
+        Words are compared with the text's middle one, so that a language or subject that is
+        rarer in class 1 does not speak against a text.
+        """
+        words = np.concatenate([self.of_words(piece) for piece in pieces(text)])
+        return float(share_of_class(words - np.median(words), SHARE).mean(dtype=float)) if len(words) else 0.0
 
 
-def fit_word_evidence(labelled: DataFrame) -> WordEvidence:
-    """Learn from (text, label 0 or 1).
+def fit_word_evidence(words: DataFrame) -> tuple[WordEvidence, WordEvidence]:
+    """Learn from ``count_words``: without the held-back texts, and from all.
 
     A letter seen at most once in each class says what any unknown letter there
     says, so it needs no entry of its own.
     """
-    found = letter_probabilities(labelled).where("a > 1 or b > 1")
-    rows = found.select("before", "number", F.ln(F.col("p_b") / F.col("p_a")).alias("own"), F.ln(F.col("rest_b") / F.col("rest_a")).alias("other")).toArrow()
+    found = letter_probabilities(words).where("a > 1 or b > 1")
+    ratios = [F.ln(F.col(f"{kind}_{part}b") / F.col(f"{kind}_{part}a")).cast("float").alias(f"{kind}_{part}") for part in ("part_", "") for kind in ("p", "rest")]
+    rows = found.select("before", "number", *ratios).toArrow()
     before, number = (rows[name].to_numpy().view(np.uint64) for name in ("before", "number"))
-    before, at = np.unique(before, return_index=True)
-    return WordEvidence.of(np.r_[number, before ^ OTHER], np.r_[rows["own"].to_numpy(), rows["other"].to_numpy()[at]])
+    first, at = np.unique(before, return_index=True)
+    numbers = np.r_[number, first ^ OTHER]
+    part, whole = (WordEvidence.of(numbers, np.r_[rows[f"p_{name}"].to_numpy(), rows[f"rest_{name}"].to_numpy()[at]]) for name in ("part_", ""))
+    return part, whole

@@ -1,6 +1,7 @@
 """Held-out accuracy, smoothing that sums to one, and odd rows."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesmend.llm import toxicity
 from seriesmend.llm.toxicity import fit_toxicity
-from seriesmend.llm.word_evidence import letter_probabilities
+from seriesmend.llm.word_evidence import count_words, letter_probabilities
 from tests.llm.conftest import made_up_text
 
 
@@ -42,10 +43,39 @@ def test_insults_made_of_common_syllables_are_told_apart(spark):
     assert np.mean([r["score"] >= 0.3 for r in unseen if not r["toxic"]]) < 0.1
 
 
+def labelled_texts(spark):
+    return spark.createDataFrame([(made_up_text(i, 300), i % 2, i < 2) for i in range(6)], "text string, toxic int, held_back boolean")
+
+
 def test_letters_after_a_beginning_sum_to_one(spark):
-    texts = spark.createDataFrame([(made_up_text(i, 300), i % 2) for i in range(6)], "text string, label int")
-    sums = letter_probabilities(texts).groupBy("before").agg(F.sum("p_a").alias("a"), F.sum("p_b").alias("b")).collect()
-    assert len(sums) > 50 and np.allclose([[r["a"], r["b"]] for r in sums], 1)
+    found = letter_probabilities(count_words(labelled_texts(spark)))
+    names = ["p_a", "p_b", "p_part_a", "p_part_b"]
+    sums = found.groupBy("before").agg(*(F.sum(name).alias(name) for name in names)).collect()
+    assert len(sums) > 50 and np.allclose([[r[name] for name in names] for r in sums], 1)
+
+
+def test_probabilities_equal_a_plain_count(spark):
+    """Counts every beginning of every word by hand and smooths it letter by letter."""
+    rows = [r for r in labelled_texts(spark).collect()]
+    after = {kind: defaultdict(Counter) for kind in (0, 1)}
+    for row in rows:
+        for word in row["text"].encode().split():
+            for at in range(len(word) + 1):
+                after[row["toxic"]][word[:at]][word[at : at + 1]] += 1
+
+    def mixed(counts, letter, shorter):
+        total = sum(counts.values())
+        kept = {k: n - 0.75 if n > 1 else 0.0 for k, n in counts.items()}
+        return (kept.get(letter, 0.0) + (total - sum(kept.values())) * shorter) / total if total else shorter
+
+    expected = []
+    for start in after[0].keys() | after[1].keys():
+        both = after[0][start] + after[1][start]
+        for letter in both:
+            shared = mixed(both, letter, 1 / len(both))
+            expected.append((after[0][start][letter], after[1][start][letter], *(mixed(after[kind][start], letter, shared) for kind in (0, 1))))
+    found = letter_probabilities(count_words(labelled_texts(spark))).select("a", "b", "p_a", "p_b").collect()
+    assert len(found) == len(expected) and np.allclose(sorted(map(tuple, found)), sorted(expected))
 
 
 def test_smoothed_probabilities_sum_to_one():
