@@ -39,12 +39,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     numbers are written, so that every later read finds the same ones.
     """
     written = scratch_path(spark, "corpus-numbered")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(written)
+    docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row_number")).write.parquet(written)
     numbered = spark.read.parquet(written)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
-    groups = near_duplicates(numbered.select(place.alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    place = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row_number")
+    groups = near_duplicates(numbered.select(place.alias("doc_id"), "document.text"), shingle_words=3, max_bits=3)
     first = groups.where("doc_id.row_number = component_id.row_number").select("doc_id.row_number")
-    return numbered.join(first, "row_number", "left_semi").select(docs.columns)
+    return numbered.join(first, "row_number", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
