@@ -94,17 +94,18 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, batches: in
         index.add(held.where(F.col("part") == number).drop("part").distinct())
     common = index.counts().where(F.col("documents") >= min_documents).select(LINE)
 
-    dropped = held.join(common, LINE).groupBy("doc_id").agg(F.collect_set(F.struct(LINE)).alias("_common"))
-    dropped = dropped.withColumnRenamed("doc_id", "_doc_id")
-    marked = documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
-    lines = lines_of("text")
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_common", line_hash(line)), F.lit(False)))
-    marked = marked.withColumn("_kept", F.when(F.col("_common").isNotNull(), kept))
-    columns = [c for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
+    dropped = held.join(common, LINE).groupBy("doc_id").agg(F.collect_set(F.struct(LINE)).alias("common"))
+    # As one column each, no name of a document's own columns can clash.
+    rows = documents.select(F.struct(*documents.columns).alias("document"))
+    marked = rows.join(dropped, F.col("document.doc_id").eqNullSafe(dropped["doc_id"]), "left")
+    lines = lines_of("document.text")
+    left = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("common", line_hash(line)), F.lit(False)))
+    marked = marked.select("document", F.when(F.col("common").isNotNull(), left).alias("left"))
+    columns = [F.col("document")[c].alias(c) for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
     before = F.size(lines).cast("long")
     return marked.select(
         *columns,
-        F.when(F.col("_kept").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join("_kept", "\n")).alias("text"),
+        F.when(F.col("left").isNull(), F.coalesce("document.text", F.lit(""))).otherwise(F.array_join("left", "\n")).alias("text"),
         before.alias("n_lines"),
-        F.when(F.col("_kept").isNull(), 0).otherwise(before - F.size("_kept")).cast("long").alias("n_dropped"),
+        F.when(F.col("left").isNull(), 0).otherwise(before - F.size("left")).cast("long").alias("n_dropped"),
     )

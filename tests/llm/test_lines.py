@@ -45,6 +45,13 @@ def test_odd_rows_keep_their_columns(documents, no_documents):
     assert drop_common_lines(no_documents).count() == 0
 
 
+def test_columns_named_like_helpers_come_back(spark):
+    names = ["common", "left", "document", "line", "part", "own", "_common"]
+    rows = [(i, f"shared\nown {i}", *names) for i in range(3)]
+    found = drop_common_lines(spark.createDataFrame(rows, ["doc_id", "text", *names]), min_documents=3)
+    assert sorted(map(tuple, found.collect())) == [(i, *names, f"own {i}", 2, 1) for i in range(3)]
+
+
 def test_runs_are_merged_to_higher_levels(spark):
     index = LineIndex(spark, fan_out=2)
     for batch in range(5):
