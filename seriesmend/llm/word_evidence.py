@@ -9,11 +9,11 @@ is a grouped table that grows with the corpus, so whole words of any length coun
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmend.llm.texts import utf8
@@ -134,35 +134,30 @@ def letter_probabilities(words: DataFrame) -> DataFrame:
     return counts
 
 
-def _own_place(numbers: np.ndarray, places: int) -> np.ndarray:
-    """Where a number belongs among so many places, in order of the numbers."""
-    return ((numbers >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)).astype(np.int64)
-
-
 @dataclass(frozen=True)
 class WordEvidence:
-    """A hash table from beginnings to log-ratios: numbers in order, each at or after its own place, 0 where none is."""
+    """Log-ratios of beginnings in order of their numbers, after which comes the highest number.
+
+    ``starts`` says where the numbers with the same first ``bits`` bits begin.
+    """
 
     numbers: np.ndarray
     ratios: np.ndarray
-    places: int
+    starts: np.ndarray
+    bits: int
 
     @classmethod
     def of(cls, numbers: np.ndarray, ratios: np.ndarray) -> WordEvidence:
-        order, count = np.argsort(numbers), np.arange(len(numbers))
-        own = 2 * len(numbers) + 1
-        places = np.maximum.accumulate(_own_place(numbers[order], own) - count) + count
-        size = max(own, places.max(initial=0) + 1) + 1
-        table = cls(np.zeros(size, np.uint64), np.zeros(size, np.float32), own)
-        table.numbers[places], table.ratios[places] = numbers[order], ratios[order]
-        return table
+        """``numbers`` in ascending order, and the log-ratio of each."""
+        bits = len(numbers).bit_length() + 1
+        starts = np.searchsorted(numbers, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).astype(np.int32)
+        return cls(np.append(numbers, np.uint64(2**64 - 1)), np.append(ratios, np.float32(0)), starts, bits)
 
     def find(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which numbers are known, and their log-ratios, 0 for others."""
-        at, left = _own_place(numbers, self.places), np.arange(len(numbers))
+        at, left = self.starts[numbers >> np.uint64(64 - self.bits)], np.arange(len(numbers))
         while len(left):
-            held = self.numbers[at[left]]
-            left = left[(held != 0) & (held < numbers[left])]
+            left = left[self.numbers[at[left]] < numbers[left]]
             at[left] += 1
         known = self.numbers[at] == numbers
         return known, np.where(known, self.ratios[at], 0)
@@ -193,10 +188,15 @@ def fit_word_evidence(words: DataFrame) -> tuple[WordEvidence, WordEvidence]:
     says, so it needs no entry of its own.
     """
     found = letter_probabilities(words).where("a > 1 or b > 1")
-    ratios = [F.ln(F.col(f"{kind}_{part}b") / F.col(f"{kind}_{part}a")).cast("float").alias(f"{kind}_{part}") for part in ("part_", "") for kind in ("p", "rest")]
-    rows = found.select("before", "number", *ratios).toArrow()
-    before, number = (rows[name].to_numpy().view(np.uint64) for name in ("before", "number"))
-    first, at = np.unique(before, return_index=True)
-    numbers = np.r_[number, first ^ OTHER]
-    part, whole = (WordEvidence.of(numbers, np.r_[rows[f"p_{name}"].to_numpy(), rows[f"rest_{name}"].to_numpy()[at]]) for name in ("part_", ""))
-    return part, whole
+
+    def entry(number: Column, kind: str) -> Column:
+        ratios = (F.ln(F.col(f"{kind}_{part}b") / F.col(f"{kind}_{part}a")).cast("float").alias(name) for part, name in (("part_", "part"), ("", "whole")))
+        return F.struct(number.alias("number"), *ratios)
+
+    own, other = entry(F.col("number"), "p"), entry(F.col("before").bitwiseXOR(F.lit(int(OTHER.view(np.int64)))), "rest")
+    first = F.col("number") == F.min("number").over(Window.partitionBy("before"))
+    rows = found.select(F.when(first, F.array(own, other)).otherwise(F.array(own)).alias("entries")).select(F.inline("entries")).toArrow()
+    numbers = rows["number"].to_numpy().view(np.uint64)
+    order = np.argsort(numbers)
+    part = WordEvidence.of(numbers[order], rows["part"].to_numpy()[order])
+    return part, replace(part, ratios=np.append(rows["whole"].to_numpy()[order], np.float32(0)))
