@@ -16,6 +16,7 @@ from seriesmend.functions.values import parse_float32
 from seriesmend.operators import records
 from seriesmend.operators.dedup import first_arrival
 from seriesmend.operators.gaps import fill_gaps
+from seriesmend.plans.feeds import import_feeds, layout_places
 from seriesmend.session import scratch_path
 from seriesmend.sources.lines import scan_lines
 
@@ -128,3 +129,11 @@ def device_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     first = F.min(F.struct(-F.col("lines"), "device_id"))["device_id"]
     several = spellings.groupBy("_plain").agg(first.alias("keep_id"), F.count("*").alias("_n")).where("_n > 1")
     return spellings.join(several, "_plain").select("device_id", "keep_id", "lines")
+
+
+def import_mixed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed files as one clean readings table, each read by the column order of its own header."""
+    daily = F.col("file_path").startswith(DAILY_FEED)
+    usual = F.when(daily, layout_places(records.SHIPPED_LAYOUT)).otherwise(layout_places(records.DEFAULT_LAYOUT))
+    found, _ = import_feeds(table(spark, data_dir, "reading_lines"), usual)
+    return found

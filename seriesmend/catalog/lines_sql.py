@@ -71,3 +71,30 @@ WITH spellings AS (
 SELECT device_id, first_value(device_id) OVER (PARTITION BY plain ORDER BY lines DESC, device_id) AS keep_id, lines
 FROM spellings QUALIFY count(*) OVER (PARTITION BY plain) > 1
 """
+
+_HEADER_NAMES = ("device_id", "sensor_id", "timestamp", "value")
+IMPORT_MIXED_FEEDS_SQL = rf"""
+WITH lines AS (
+  SELECT * FROM (SELECT file_path, line_no, received_at, regexp_replace(line, '\r$', '') AS line FROM reading_lines)
+  WHERE NOT regexp_matches(line, '^[\x00-\x20]*$')
+), names AS (
+  SELECT file_path, list_transform(string_split(line, ','), lambda x:
+    translate({_TRIM.format(c='x')}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS n FROM lines WHERE line_no = 1
+), heads AS (
+  SELECT DISTINCT file_path, {', '.join(f"list_position(n, '{name}') AS p{i}" for i, name in enumerate(_HEADER_NAMES))} FROM names
+  WHERE {' AND '.join(f"len(list_filter(n, lambda x: x = '{name}')) = 1" for name in _HEADER_NAMES)}
+), split AS (
+  SELECT file_path, line_no, received_at, string_split(line, ',') AS f, coalesce(p0, 1) AS d, coalesce(p1, 2) AS s,
+    coalesce(p2, CASE WHEN starts_with(file_path, 'landing/daily/') THEN 4 ELSE 3 END) AS t,
+    coalesce(p3, CASE WHEN starts_with(file_path, 'landing/daily/') THEN 3 ELSE 4 END) AS v
+  FROM lines LEFT JOIN heads USING (file_path) WHERE line_no > 1 OR p0 IS NULL
+), parsed AS (
+  SELECT *, {_TRIM.format(c='f[d]')} AS device_id, f[v] AS value_text,
+    CASE WHEN regexp_matches(f[s], '^[+-]?[0-9]+$') THEN TRY_CAST(f[s] AS INTEGER) END AS sensor_id,
+    CASE WHEN regexp_matches(f[t], '^[+-]?[0-9]+$') THEN TRY_CAST(f[t] AS BIGINT) END AS ts_ms
+  FROM split
+)
+SELECT device_id, sensor_id, ts_ms, {float32_sql('value_text')} AS value, file_path, line_no FROM parsed
+WHERE device_id IS NOT NULL AND sensor_id IS NOT NULL AND ts_ms IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY device_id, sensor_id, ts_ms ORDER BY received_at, file_path, line_no) = 1
+"""

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from seriesmend.catalog import table
 from seriesmend.functions.timestamps import parse_local_ampm_ms
 from seriesmend.plans.curate import curate
+from seriesmend.plans.usage import monthly_usage
 
 METER_ZONE = "Asia/Shanghai"
 DAY_MS = 86_400_000
+METER_AHEAD_MS = 8 * 3_600_000
 
 
 def parse_local_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +36,8 @@ def curate_daily_meters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("entry_id").alias("seq"),
     ).filter(F.col("ts_ms").isNotNull())
     return curate(r, DAY_MS, "linear", 1.0).select("device_id", "sensor_id", "ts_ms", "value", "origin")
+
+
+def meter_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly usage per meter for its bill, with measured, estimated and missing days told apart."""
+    return monthly_usage(curate_daily_meters(spark, data_dir), METER_AHEAD_MS)

@@ -33,3 +33,16 @@ CURATE_DAILY_METERS_SQL = curate_sql(
     86_400_000,
     "linear",
 )
+
+METER_MONTHLY_USAGE_SQL = f"""
+WITH d AS (
+  SELECT *, DATE '1970-01-01' + CAST(floor((ts_ms + 28800000) / 86400000.0) AS INTEGER) AS day FROM ({CURATE_DAILY_METERS_SQL})
+  WHERE origin <> 'all_invalid' AND isfinite(value)
+  QUALIFY row_number() OVER (PARTITION BY device_id, day ORDER BY origin <> 'observed', ts_ms) = 1
+), m AS (
+  SELECT device_id, CAST(date_trunc('month', day) AS DATE) AS month, sum(CAST(value AS DOUBLE)) AS usage,
+    count(*) FILTER (origin = 'observed') AS measured_days, count(*) FILTER (origin <> 'observed') AS estimated_days
+  FROM d GROUP BY ALL
+)
+SELECT *, day(last_day(month)) - measured_days - estimated_days AS missing_days FROM m
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seriesmend.catalog import table
 from seriesmend.functions.values import float32_valid, parse_float32
-from seriesmend.operators import dedup, faults, gaps
+from seriesmend.operators import dedup, faults, gaps, profiles
 from seriesmend.plans.curate import annotated_readings, curate
 
 QUARTER_HOUR_MS = 900_000
@@ -200,3 +200,20 @@ def fill_method_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of each filling method per series, to choose one by: known readings are hidden and filled back."""
     rules = {name: gaps.fill_rule(name, FILL_CONSTANT) for name in ("constant", "previous", "linear")}
     return faults.backtest_fill(clean_readings(spark, data_dir), BACKTEST_STEP_MS, rules)
+
+
+def profile_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time span, unreadable values and distribution of every series, to choose cleaning rules by."""
+    return profiles.profile_series(clean_readings(spark, data_dir))
+
+
+def spike_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single readings far off their neighbours, which would spread into filled values and averages."""
+    return profiles.spike_readings(clean_readings(spark, data_dir))
+
+
+def curate_own_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete series, each at the cadence at which it mostly reports, gaps interpolated."""
+    clean = clean_readings(spark, data_dir)
+    filled = gaps.fill_gaps(clean, profiles.MINUTE_MS, "linear", FILL_CONSTANT, cadences=profiles.own_cadence(clean))
+    return filled.select("device_id", "sensor_id", "ts_ms", "value", "origin", "step_ms")

@@ -55,8 +55,8 @@ def _linear(v0: str, v1: str, k: str, n: str) -> str:
     return f"CAST({v0} + CAST({q} * CAST({k} AS FLOAT) AS FLOAT) AS FLOAT)"
 
 
-def gap_rows_sql(clean: str, step_ms: int) -> str:
-    """Per deduplicated row: the gap it closes (kind, t0, v0, v1, n)."""
+def gap_rows_sql(clean: str, step_ms: int | str) -> str:
+    """Per deduplicated row: the gap it closes (kind, t0, v0, v1, n). ``step_ms`` may name a column."""
     return f"""
 WITH d AS ({clean}),
 w AS (
@@ -93,7 +93,7 @@ FROM g
 
 def curate_sql(
     clean: str,
-    step_ms: int,
+    step_ms: int | str,
     method: str,
     constant: float = 1.0,
     kinds: tuple[str, ...] = ("interior", "leading", "trailing", "all_invalid"),
@@ -226,3 +226,40 @@ silences AS (
 SELECT device_id, start_ms, end_ms, count(*) AS interrupted FROM silences JOIN sensors USING (device_id)
 WHERE end_ms - start_ms > 9000000 AND begun <= start_ms AND ended >= end_ms GROUP BY ALL
 """
+
+PROFILE_SERIES_SQL = f"""
+WITH s AS (
+  SELECT device_id, sensor_id, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms, count(*) AS readings, count(*) FILTER (value IS NULL) AS invalid,
+    count(*) FILTER (NOT isfinite(value)) AS not_finite, count(DISTINCT value) FILTER (isfinite(value)) AS distinct_values,
+    avg(CAST(value AS DOUBLE)) FILTER (isfinite(value)) AS mean, list(value ORDER BY value) FILTER (isfinite(value)) AS v
+  FROM ({CLEAN_READINGS_SQL}) GROUP BY ALL
+)
+SELECT * EXCLUDE v, v[1] AS min_value, v[(len(v) + 3) // 4] AS lower_quartile, v[(len(v) + 1) // 2] AS median,
+  v[(3 * len(v) + 3) // 4] AS upper_quartile, v[len(v)] AS max_value FROM s
+"""
+
+SPIKE_READINGS_SQL = f"""
+WITH w AS (
+  SELECT *, list(CAST(value AS DOUBLE)) OVER (PARTITION BY device_id, sensor_id ORDER BY ts_ms ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS near
+  FROM ({_FINITE})
+), m AS (SELECT *, list_aggregate(near, 'median') AS median FROM w),
+s AS (SELECT *, list_aggregate(list_transform(near, lambda x: abs(x - median)), 'median') AS spread FROM m)
+SELECT device_id, sensor_id, ts_ms, value, median, spread FROM s
+WHERE abs(value - median) > 5 * spread AND 100 * abs(value - median) > abs(median)
+"""
+
+_OWN_CADENCE = f"""
+SELECT c.*, step_ms FROM ({CLEAN_READINGS_SQL}) c LEFT JOIN (
+  SELECT device_id, sensor_id, greatest(60000, (apart + 30000) // 60000 * 60000) AS step_ms FROM (
+    SELECT device_id, sensor_id, lead(ts_ms) OVER (PARTITION BY device_id, sensor_id ORDER BY ts_ms) - ts_ms AS apart FROM ({CLEAN_READINGS_SQL})
+  ) WHERE apart IS NOT NULL GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY device_id, sensor_id ORDER BY count(*) DESC, step_ms) = 1
+) USING (device_id, sensor_id)
+"""
+CURATE_OWN_CADENCE_SQL = curate_sql(_OWN_CADENCE, "step_ms", "linear", extra=", step_ms")
+
+LATEST_READINGS_SQL = f"""
+SELECT device_id, sensor_id, max(ts_ms) AS latest_ms, first(value ORDER BY ts_ms DESC) AS latest_value,
+  max(ts_ms) FILTER (value IS NOT NULL) AS valid_ms, first(value ORDER BY ts_ms DESC) FILTER (value IS NOT NULL) AS valid_value
+FROM ({CLEAN_READINGS_SQL}) GROUP BY ALL
+"""

@@ -123,7 +123,7 @@ def fill_rule(method: str | FillRule, constant: float = 1.0) -> FillRule:
         raise ValueError(f"unknown fill method {method!r}; use one of {sorted(METHODS)}") from None
 
 
-def _floor_div(a: Column, d: int) -> Column:
+def _floor_div(a: Column, d: int | Column) -> Column:
     # Exact floor division of longs: the numerator is a multiple of d first.
     return ((a - F.pmod(a, F.lit(d))) / F.lit(d)).cast("long")
 
@@ -143,11 +143,14 @@ def annotate_gaps(
     kinds: Sequence[str] = KINDS,
     bucket_ms: int | None = None,
     max_fill_rows: int | None = None,
+    cadences: DataFrame | None = None,
 ) -> DataFrame:
     """Every input row with the gap it closes: ``_kind, _t0, _t1, _v0, _v1, _n``.
 
     ``df`` holds one row per (series, time); ``value`` is null for an invalid
     reading. ``_n`` is 0 when the row closes no gap of the selected ``kinds``.
+    ``cadences`` (the series and its ``step_ms``) gives each series its own cadence, which
+    its rows then carry; ``step_ms`` is the shortest that occurs.
     """
     _check_step(step_ms)
     unknown = set(kinds) - set(KINDS)
@@ -187,6 +190,12 @@ def annotate_gaps(
         )
     )
 
+    step, own = F.lit(step_ms), []
+    if cadences is not None:
+        # Joined to the buckets, as rows of a series would all meet its cadence in one task.
+        step, own = F.col("step_ms"), ["step_ms"]
+        summary = summary.join(cadences.select(*series, *own), list(series), "left")
+
     j = rows.join(summary, on=[*series, "_b"], how="inner")
     pv = F.coalesce(F.col("_pv_local"), F.col("_prior"))
     valid = F.col(value).isNotNull()
@@ -201,7 +210,7 @@ def annotate_gaps(
     j = j.withColumn("_kind", kind)
     from_prev = F.col("_kind").isin("interior", "trailing")
     t0 = F.when(from_prev, pv["t"]).otherwise(F.col("_sfirst"))
-    span = _floor_div(t - t0, step_ms)
+    span = _floor_div(t - t0, step)
     n = (
         F.when(F.col("_kind") == "interior", span - 1)
         .when(F.col("_kind") == "all_invalid", span + 1)
@@ -215,6 +224,7 @@ def annotate_gaps(
         time,
         value,
         *carry,
+        *own,
         F.when(F.col("_kind").isin(*kinds), F.col("_kind")).alias("_kind"),
         t0.alias("_t0"),
         t.alias("_t1"),
@@ -239,7 +249,7 @@ def find_gaps(annotated: DataFrame, series: Sequence[str] = ("device_id", "senso
 
 def expand_gaps(
     annotated: DataFrame,
-    step_ms: int,
+    step_ms: int | Column,
     rule: FillRule,
     series: Sequence[str] = ("device_id", "sensor_id"),
     time: str = "ts_ms",
@@ -259,7 +269,7 @@ def _blocks(annotated: DataFrame) -> DataFrame:
 
 
 def _expand_blocks(
-    blocks: DataFrame, step_ms: int, rule: FillRule, series: Sequence[str], time: str, value: str, carry: Sequence[str]
+    blocks: DataFrame, step_ms: int | Column, rule: FillRule, series: Sequence[str], time: str, value: str, carry: Sequence[str]
 ) -> DataFrame:
     n = F.col("_n")
     lo = F.col("_blk") * _BLOCK
@@ -291,6 +301,7 @@ def fill_gaps(
     bucket_ms: int | None = None,
     max_fill_rows: int | None = None,
     long_gap: int | None = None,
+    cadences: DataFrame | None = None,
 ) -> DataFrame:
     """Complete series: valid rows plus filled gaps of the chosen kinds.
 
@@ -298,21 +309,25 @@ def fill_gaps(
     gap with more than ``long_gap`` of them are generated by many tasks, which costs a
     few small stages. By default that holds from 4 million rows, at cadences where a
     century has more: one task can fill longer gaps of coarser cadences.
+
+    With ``cadences`` (one row per series: its columns and ``step_ms``), every series is filled at
+    its own cadence, which the result's rows carry; ``step_ms`` is then the shortest of them.
     """
     rule = fill_rule(method, constant)
-    annotated = annotate_gaps(df, step_ms, series, time, value, carry, kinds, bucket_ms, max_fill_rows)
+    annotated = annotate_gaps(df, step_ms, series, time, value, carry, kinds, bucket_ms, max_fill_rows, cadences)
+    step, kept = (step_ms, carry) if cadences is None else (F.col("step_ms"), [*carry, "step_ms"])
     deal = long_gap is not None or _CENTURY_MS // step_ms > LONG_GAP
     long_gap = long_gap or LONG_GAP
     if not deal or (max_fill_rows is not None and max_fill_rows <= long_gap):
-        return expand_gaps(annotated, step_ms, rule, series, time, value, carry)
+        return expand_gaps(annotated, step, rule, series, time, value, kept)
     short = annotated.withColumn("_n", F.when(F.col("_n") > long_gap, F.lit(0)).otherwise(F.col("_n")).cast("long"))
-    near = expand_gaps(short, step_ms, rule, series, time, value, carry)
+    near = expand_gaps(short, step, rule, series, time, value, kept)
     edges = bucket_edges(df, step_ms * min(long_gap, _BLOCK), series, time, value, carry)
-    long = annotate_gaps(edges, step_ms, series, time, value, carry, kinds, bucket_ms).where(F.col("_n") > long_gap)
+    long = annotate_gaps(edges, step_ms, series, time, value, carry, kinds, bucket_ms, cadences=cadences).where(F.col("_n") > long_gap)
     # A given number of partitions, as Spark would put so few small rows into one.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = _blocks(long).repartition(tasks, *series, "_t0", "_blk")
-    far = _expand_blocks(dealt, step_ms, rule, series, time, value, carry).where(F.col("origin") != "observed")
+    far = _expand_blocks(dealt, step, rule, series, time, value, kept).where(F.col("origin") != "observed")
     return near.unionByName(far)
 
 
