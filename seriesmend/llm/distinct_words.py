@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,15 @@ MAX_FILE_BYTES = 64 << 20
 #: Bytes of text whose words are numbered together.
 BLOCK = 8 << 20
 
+#: Ids of different words that a Python worker remembers before it starts afresh. They bound the words' number and length too.
+REMEMBERED = 3 << 20
+
+#: Spaces or line breaks that follow other white space, where a text must not be cut.
+UNSAFE = re.compile(r"\s[ \n]")
+
+#: A lone surrogate, which no text from a table can hold.
+CUT = "\ud800"
+
 #: Words that the tokenizers library gets as one string, and strings it gets at once: its results are large.
 JOINED = 1000
 STRINGS = 8
@@ -50,15 +60,35 @@ def blocks(batches: Iterable[pa.RecordBatch], text: int = 1, size: int = BLOCK)
             yield batch.slice(first, last - first)
 
 
-def numbered(texts: Iterable[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The different words, the words of all texts by number, and where each text begins among them.
+def words_of(text: str) -> list[str]:
+    """Cut a text at every safe place. One that begins with a space or line break may begin with an empty word."""
+    if UNSAFE.search(text):
+        return SAFE_CUT.split(text)
+    return text.replace(" ", CUT + " ").replace("\n", CUT + "\n").split(CUT)
+
+
+class WordNumbers:
+    """Numbers different words in the order in which they are met."""
+
+    def __init__(self):
+        self.numbers = defaultdict(count().__next__)
+
+    def of(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words of all texts by number, and where each text begins among them. Every text has at least one word."""
+        number = self.numbers.__getitem__
+        rows = [np.array(list(map(number, words_of(text))), np.int64) for text in texts]
+        return np.concatenate([np.zeros(0, np.int64), *rows]), np.cumsum([0, *map(len, rows)])[:-1]
+
+    def since(self, first: int) -> list[str]:
+        """The words numbered from ``first`` on."""
+        return list(islice(self.numbers, first, None))
 
-    Every text has at least one word, if only an empty one.
-    """
-    numbers = defaultdict(count().__next__)
-    rows = [np.array([numbers[word] for word in SAFE_CUT.split(text)], np.int64) for text in texts]
-    starts = np.cumsum([0, *map(len, rows)])[:-1]
-    return list(numbers), np.concatenate([np.zeros(0, np.int64), *rows]), starts
+
+def numbered(texts: Iterable[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words, the words of all texts by number, and where each text begins among them."""
+    words = WordNumbers()
+    which, starts = words.of(texts)
+    return words.since(0), which, starts
 
 
 def spread_out(which: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -106,7 +136,34 @@ class ByteLevelWords:
         return ids, np.diff(ends, prepend=0)
 
 
-@functools.cache
+# Python workers outlive a query, and the next one shares its file anew: only the latest is kept.
+@functools.lru_cache(maxsize=1)
 def byte_level_words(file: Broadcast) -> ByteLevelWords:
     """The vocabulary of a shared file, built once in each Python worker."""
     return ByteLevelWords(file.value)
+
+
+class RememberedWords:
+    """The ids of words met so far, so that later blocks and tasks of a Python worker encode only new ones."""
+
+    def __init__(self, tokenizer: ByteLevelWords, most: int = REMEMBERED):
+        self.tokenizer, self.most = tokenizer, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.sizes = WordNumbers(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words of all texts by number, and where each text begins; ``ids`` and ``sizes`` hold each number's ids."""
+        if len(self.ids) >= self.most:
+            self._forget()
+        which, starts = self.words.of(texts)
+        ids, sizes = self.tokenizer.encode(self.words.since(len(self.sizes)))
+        self.ids, self.sizes = np.append(self.ids, ids.astype(np.uint32)), np.append(self.sizes, sizes)
+        return which, starts
+
+
+@functools.lru_cache(maxsize=1)
+def remembered_words(file: Broadcast) -> RememberedWords:
+    """The words that this Python worker has encoded with a shared vocabulary file."""
+    return RememberedWords(byte_level_words(file))

@@ -19,12 +19,12 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesmend.llm.distinct_words import blocks, byte_level_words, numbered, shared_file, spread_out
+from seriesmend.llm.distinct_words import blocks, remembered_words, shared_file, spread_out
 
 BLOCK_IDS = 1 << 16
 
-#: Bytes of text whose words are encoded together; the more, the fewer are encoded again.
-BLOCK_BYTES = 16 << 20
+#: Bytes of text that are encoded together.
+BLOCK_BYTES = 4 << 20
 
 #: Documents share a chunk until it has so many ids.
 CHUNK_IDS = 1 << 20
@@ -66,14 +66,13 @@ def unpack(packed: bytes, ends: list[int], n: int) -> np.ndarray:
 
 def _chunks(vocabulary: Broadcast, end_id: int, bits: int) -> Callable:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, tokenizer = TaskContext.get().partitionId(), 0, byte_level_words(vocabulary)
+        part, before, known = TaskContext.get().partitionId(), 0, remembered_words(vocabulary)
         for batch in blocks(batches, size=BLOCK_BYTES):
-            words, which, starts = numbered(text or "" for text in batch.column(1).to_pylist())
-            ids, sizes = tokenizer.encode(words)
+            which, starts = known.encode(text or "" for text in batch.column(1).to_pylist())
             # The end of a document is one more word.
-            which = np.insert(which, np.append(starts[1:], len(which)), len(words))
+            which = np.insert(which, np.append(starts[1:], len(which)), len(known.sizes))
             starts = starts + np.arange(len(starts))
-            ids, sizes = np.append(ids, end_id), np.append(sizes, 1)
+            ids, sizes = np.append(known.ids, np.uint32(end_id)), np.append(known.sizes, 1)
             lengths = np.add.reduceat(sizes[which], starts)
             ids = ids[spread_out(which, sizes)]
             ends = np.cumsum(lengths)

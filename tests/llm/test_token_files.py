@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from seriesmend.llm import token_files
+from seriesmend.llm.distinct_words import ByteLevelWords, RememberedWords, spread_out
 from seriesmend.llm.token_files import pack, read_token_ids, unpack, write_token_ids
 
 
@@ -26,6 +27,18 @@ def test_planes_round_trip(bits):
         assert (unpack(packed, ends, n) == ids).all()
 
 
+@pytest.mark.parametrize("most", [1, 12, 1000])
+def test_remembered_words_give_the_same_ids(vocabulary, most):
+    with open(vocabulary, "rb") as file:
+        known = RememberedWords(ByteLevelWords(file.read()), most)
+    tokenizer = Tokenizer.from_file(vocabulary)
+    # Made-up texts, with white space at odd places.
+    for texts in (["one two two", "", " one\nthree"], ["three  two \n one", "\u3000 four\r\n"], ["two", "five one "]):
+        which, starts = known.encode(texts)
+        for text, words in zip(texts, np.split(which, starts[1:]), strict=True):
+            assert known.ids[spread_out(words, known.sizes)].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("bits", [1, 8])
 def test_equals_whole_texts_in_order(spark, documents, no_documents, vocabulary, tmp_dir, bits):
     tokenizer = Tokenizer.from_file(vocabulary)
