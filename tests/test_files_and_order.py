@@ -81,3 +81,16 @@ def test_routed_lines_come_back_exactly(spark, tmp_dir):
     back = sorted(tuple(r) for r in splitter.read_by_attribute(spark, f"{tmp_dir}/routed").collect())
     assert back == sorted((line.split(",")[1], line) for line in lines[:-1])
     assert [r["line"] for r in short.collect()] == ["short"]
+
+
+@pytest.mark.parametrize("name, result", [
+    ("reading_lines", streams.stream_ingest_lines),
+])
+def test_waiting_files_are_read_in_few_batches(spark, sf001, tmp_dir, monkeypatch, name, result):
+    rows = spark.read.parquet(f"{sf001}/{name}.parquet").limit(2000)
+    rows.repartitionByRange(13, rows.columns[0]).write.parquet(f"{tmp_dir}/many/{name}.parquet")
+    rows.coalesce(1).write.parquet(f"{tmp_dir}/one/{name}.parquet")
+    batches, run = [], streams._run
+    monkeypatch.setattr(streams, "_run", lambda query: (run(query), batches.append(len(query.recentProgress))))
+    assert _same(result(spark, f"{tmp_dir}/many"), result(spark, f"{tmp_dir}/one"))
+    assert 1 < batches[0] <= 5 and batches[1] <= 2
