@@ -67,14 +67,21 @@ def stuck_sensors(clean: DataFrame, min_ms: int = 6 * HOUR_MS, min_readings: int
     and last of a bucket may go on in others and are joined with these.
     """
     keys = [*SERIES, "_b"]
-    inside = Window.partitionBy(*keys).orderBy("ts_ms")
+    inside, bucket = Window.partitionBy(*keys).orderBy("ts_ms"), Window.partitionBy(*keys)
     rows = clean.where(F.col("value").isNotNull()).select(*SERIES, "ts_ms", "value", _floor_div(F.col("ts_ms"), bucket_ms).alias("_b"))
-    changed = F.col("value") != F.lag("value").over(inside)
-    rows = rows.withColumn("_changed", F.coalesce(changed.cast("int"), F.lit(0))).withColumn("_closes", F.lead("ts_ms").over(inside).isNull())
-    rows = rows.withColumn("_run", F.sum("_changed").over(inside))
-    whole = F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.min("value").alias("value")
-    runs = rows.groupBy(*keys, "_run").agg(*whole, F.count("*").alias("readings"), F.max("_closes").alias("_closes"))
-    opens = F.col("_run") == 0
+    # Most readings are runs of their own. A run ends where the next begins, which needs no table of runs in memory.
+    rows = rows.select("*", F.row_number().over(inside).alias("_n"), F.lag("ts_ms").over(inside).alias("_before"), F.lag("value").over(inside).alias("_was"))
+    rows = rows.select("*", F.max("ts_ms").over(bucket).alias("_end"), F.count("*").over(bucket).alias("_rows"))
+    runs = rows.where((F.col("_n") == 1) | (F.col("value") != F.col("_was"))).select(
+        *keys,
+        F.col("ts_ms").alias("start_ms"),
+        F.coalesce(F.lead("_before").over(inside), "_end").alias("end_ms"),
+        "value",
+        (F.coalesce(F.lead("_n").over(inside), F.col("_rows") + 1) - F.col("_n")).alias("readings"),
+        F.lead("_n").over(inside).isNull().alias("_closes"),
+        (F.col("_n") == 1).alias("_opens"),
+    )
+    opens = F.col("_opens")
     edges, inner = runs.where(opens | F.col("_closes")), runs.where(~opens & ~F.col("_closes"))
     # At most two rows for each bucket. A bucket's last run is another than its first.
     ordered = Window.partitionBy(*SERIES).orderBy("start_ms")

@@ -121,3 +121,11 @@ def test_no_readings(clean):
     none = clean.limit(0)
     for job in (faults.hourly_averages, faults.stuck_sensors, faults.device_outages, lambda df: faults.backtest_fill(df, 1000, {"linear": gaps.linear_rule()})):
         assert job(none).count() == 0
+
+
+def test_stuck_sensors_need_no_table_of_all_runs(spark):
+    clean = spark.createDataFrame([("d", 1, t * faults.HOUR_MS, 2.0) for t in range(8)], "device_id string, sensor_id int, ts_ms long, value float")
+    found = faults.stuck_sensors(clean)
+    # Only the runs at the ends of time buckets are grouped.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+    assert [tuple(r) for r in found.collect()] == [("d", 1, 0, 7 * faults.HOUR_MS, 2.0, 8)]
