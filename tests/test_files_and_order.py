@@ -86,6 +86,7 @@ def test_routed_lines_come_back_exactly(spark, tmp_dir):
 @pytest.mark.parametrize("name, result", [
     ("readings", streams.stream_clean_readings),
     ("reading_lines", streams.stream_ingest_lines),
+    ("reading_lines", streams.stream_reject_counts),
     ("readings", streams.stream_latest_readings),
     ("readings", streams.stream_curate_readings),
 ])
