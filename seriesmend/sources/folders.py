@@ -30,7 +30,7 @@ def whole_folder(spark: SparkSession, path: str, replace: bool = False) -> Itera
     written = hadoop_path(target.getParent(), f".{target.getName()}-{run}")
     files = target.getFileSystem(spark._jsc.hadoopConfiguration())
     if files.exists(target) and not replace:
-        raise FileExistsError(f"{path} exists")
+        raise FileExistsError(f"{path} already exists")
     try:
         yield written.toString()
     except BaseException:
