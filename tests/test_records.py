@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seriesmend.functions.timestamps import parse_local_ampm_ms
 from seriesmend.functions.values import float32_valid, parse_float32
 from seriesmend.operators import records
+from seriesmend.operators.dedup import first_arrival
 from seriesmend.sources.lines import decode_lines, scan_lines
 
 RECEIVED = dt.datetime(2024, 3, 1)
@@ -114,3 +115,11 @@ def test_separator_as_text_or_regular_expression(spark):
     for text, sep, regex in (("d1  1\t1000 2.5", r"\s+", True), ("d1|1|1000|2.5", "|", False), ("d1|1;1000|2.5", "[|;]", True)):
         row = records.parse_records(_lines(spark, [text]), sep=sep, regex=regex).first()
         assert (row.device_id, row.sensor_id, row.ts_ms, row.value_text, row.reason) == expected
+
+
+def test_copies_of_lines_are_sorted_in_parts_of_even_size(spark):
+    rows = [("d", 1, k % 3, t, f"f{k % 2}", k, float(k)) for k in range(12) for t in (5, 6)]
+    lines = spark.createDataFrame(rows, "device_id string, sensor_id int, ts_ms long, received_at long, file_path string, line_no int, value float")
+    first = first_arrival(lines.coalesce(1), ["device_id", "sensor_id", "ts_ms"], ["received_at", "file_path", "line_no"], ["value"])
+    assert "REBALANCE_PARTITIONS_BY_COL" in first._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.ts_ms, r.received_at, r.file_path, r.line_no, r.value) for r in first.collect()) == [(0, 5, "f0", 0, 0.0), (1, 5, "f0", 4, 4.0), (2, 5, "f0", 2, 2.0)]
