@@ -128,6 +128,16 @@ def _floor_div(a: Column, d: int | Column) -> Column:
     return ((a - F.pmod(a, F.lit(d))) / F.lit(d)).cast("long")
 
 
+def time_bucket(step_ms: int, time: str = "ts_ms", bucket_ms: int | None = None) -> Column:
+    """The time bucket of a row, in which ``annotate_gaps`` looks for the previous valid row."""
+    # A week at most, so that a coarse cadence does not put a whole dense series into one window group.
+    width = bucket_ms or min(step_ms * _BLOCK, 7 * 86_400_000)
+    # The bucket of a non-null time is never null; coalesce says so to Catalyst,
+    # which then infers no bucket filter below the input, so inputs annotated
+    # at several widths keep one identical plan (and one shared shuffle).
+    return F.coalesce(_floor_div(F.col(time), width), F.lit(0).cast("long"))
+
+
 def _check_step(step_ms: int) -> None:
     if not isinstance(step_ms, int) or isinstance(step_ms, bool) or step_ms < 1:
         raise ValueError(f"step_ms must be an integer >= 1, got {step_ms!r}")
@@ -144,30 +154,30 @@ def annotate_gaps(
     bucket_ms: int | None = None,
     max_fill_rows: int | None = None,
     cadences: DataFrame | None = None,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Every input row with the gap it closes: ``_kind, _t0, _t1, _v0, _v1, _n``.
 
     ``df`` holds one row per (series, time); ``value`` is null for an invalid
     reading. ``_n`` is 0 when the row closes no gap of the selected ``kinds``.
     ``cadences`` (the series and its ``step_ms``) gives each series its own cadence, which
-    its rows then carry; ``step_ms`` is the shortest that occurs.
+    its rows then carry; ``step_ms`` is the shortest that occurs. ``bucket`` names a column of
+    ``df`` that already holds each row's ``time_bucket``: rows stored by series and bucket need no shuffle.
     """
     _check_step(step_ms)
     unknown = set(kinds) - set(KINDS)
     if unknown:
         raise ValueError(f"unknown gap kinds {sorted(unknown)}")
-    # A week at most, so that a coarse cadence does not put a whole dense series into one window group.
-    width = bucket_ms or min(step_ms * _BLOCK, 7 * 86_400_000)
     t = F.col(time)
     # Rows without a full key are not readings. Saying so explicitly makes the
     # row and summary branches below identical, so they share one shuffle.
     keyed = F.col(time).isNotNull()
     for c in series:
         keyed = keyed & F.col(c).isNotNull()
-    # The bucket of a non-null time is never null; coalesce says so to Catalyst,
-    # which then infers no bucket filter below the input, so inputs annotated
-    # at several widths keep one identical plan (and one shared shuffle).
-    base = df.select(*series, time, value, *carry).filter(keyed).withColumn("_b", F.coalesce(_floor_div(t, width), F.lit(0).cast("long")))
+    if bucket is None:
+        base = df.select(*series, time, value, *carry).filter(keyed).withColumn("_b", time_bucket(step_ms, time, bucket_ms))
+    else:
+        base = df.select(*series, time, value, *carry, F.col(bucket).alias("_b")).filter(keyed)
     point = F.when(F.col(value).isNotNull(), F.struct(t.alias("t"), F.col(value).alias("v")))
 
     in_bucket = Window.partitionBy(*series, "_b").orderBy(time)
@@ -302,6 +312,7 @@ def fill_gaps(
     max_fill_rows: int | None = None,
     long_gap: int | None = None,
     cadences: DataFrame | None = None,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Complete series: valid rows plus filled gaps of the chosen kinds.
 
@@ -312,9 +323,10 @@ def fill_gaps(
 
     With ``cadences`` (one row per series: its columns and ``step_ms``), every series is filled at
     its own cadence, which the result's rows carry; ``step_ms`` is then the shortest of them.
+    ``bucket`` is as in ``annotate_gaps``.
     """
     rule = fill_rule(method, constant)
-    annotated = annotate_gaps(df, step_ms, series, time, value, carry, kinds, bucket_ms, max_fill_rows, cadences)
+    annotated = annotate_gaps(df, step_ms, series, time, value, carry, kinds, bucket_ms, max_fill_rows, cadences, bucket)
     step, kept = (step_ms, carry) if cadences is None else (F.col("step_ms"), [*carry, "step_ms"])
     deal = long_gap is not None or _CENTURY_MS // step_ms > LONG_GAP
     long_gap = long_gap or LONG_GAP

@@ -39,13 +39,15 @@ def curate(
     time: str = "ts_ms",
     order_by: str = "seq",
     raw_value: str = "raw_value",
+    bucket: str | None = None,
 ) -> DataFrame:
     """Filling on: valid readings plus added rows, with an ``origin`` column.
 
     ``carry`` columns (the arrival number included, if named) come from the
     row itself for observed rows and from the row closing the gap otherwise.
+    ``bucket`` names a column of ``readings`` that holds the ``time_bucket`` of each row.
     """
     keep = [c for c in carry if c != order_by]
-    clean = clean_readings(readings, keys=[*series, time], order_by=order_by, raw_value=raw_value, keep=keep)
-    out = fill_gaps(clean, step_ms, method, constant, kinds, series, time, carry=[order_by, *keep])
+    clean = clean_readings(readings, keys=[*series, *([bucket] if bucket else []), time], order_by=order_by, raw_value=raw_value, keep=keep)
+    out = fill_gaps(clean, step_ms, method, constant, kinds, series, time, carry=[order_by, *keep], bucket=bucket)
     return out.select(*series, time, "value", "origin", *carry)
