@@ -13,6 +13,7 @@ import pytest
 from seriesmend.catalog import lines, lines_sql, meters, meters_sql, readings, readings_sql, streams
 from seriesmend.operators import gaps, profiles, records
 from seriesmend.plans.feeds import import_feeds, layout_places
+from seriesmend.plans import latest
 from seriesmend.plans.latest import latest_readings, merge_latest_batch
 
 CASES = {
@@ -107,3 +108,13 @@ def test_latest_state_over_batches(spark, tmp_dir):
             own = sorted((t, v) for (d, t), v in first.items() if d == device)
             want.add((device, 1, *own[-1], *next(((t, v) for t, v in reversed(own) if v is not None), (None, None))))
         assert {tuple(row) for row in latest_readings(spark, f"{tmp_dir}/latest").collect()} == want
+
+
+def test_latest_state_compares_few_readings_by_key(spark, tmp_dir, monkeypatch):
+    compared, first_arrival = [], latest.first_arrival
+    monkeypatch.setattr(latest, "first_arrival", lambda rows, *a: compared.append(rows.count()) or first_arrival(rows, *a))
+    rows = [(2 * t + (d == "b"), d, 1, t, "x" if (d, t) == ("b", 99) else str(t)) for t in range(100) for d in "ab"]
+    merge_latest_batch(spark.createDataFrame(rows, "seq long, device_id string, sensor_id int, ts_ms long, raw_value string"), f"{tmp_dir}/few", 0)
+    # All of the series that ends with an unreadable value, and one reading of the other.
+    assert compared == [101]
+    assert sorted(map(tuple, latest_readings(spark, f"{tmp_dir}/few").collect())) == [("a", 1, 99, 99.0, 99, 99.0), ("b", 1, 99, None, 98, 98.0)]
