@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from seriesmend.functions.text import is_blank, strip_blank
 from seriesmend.functions.timestamps import parse_local_ampm_ms
 from seriesmend.functions.values import float32_valid, parse_float32
 from seriesmend.operators import records
@@ -123,3 +124,12 @@ def test_copies_of_lines_are_sorted_in_parts_of_even_size(spark):
     first = first_arrival(lines.coalesce(1), ["device_id", "sensor_id", "ts_ms"], ["received_at", "file_path", "line_no"], ["value"])
     assert "REBALANCE_PARTITIONS_BY_COL" in first._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.ts_ms, r.received_at, r.file_path, r.line_no, r.value) for r in first.collect()) == [(0, 5, "f0", 0, 0.0), (1, 5, "f0", 4, 4.0), (2, 5, "f0", 2, 2.0)]
+
+
+def test_only_texts_with_blank_ends_are_trimmed(spark):
+    texts = ["", " ", "\x00\t", "a", " a", "a\n", "a b", "\u00a0a", "\u3000", "é ", "\x1f\U0001f600", "\U0001f600", "a\x7f", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_blank("t"), is_blank("t")).collect()
+    blanks = "".join(map(chr, range(0x21)))
+    assert [tuple(r) for r in rows] == [(t, t and t.strip(blanks), None if t is None else not t.strip(blanks)) for t in texts]
+    for column in (strip_blank("t"), is_blank("t")):
+        assert str(column).startswith("Column<'CASE WHEN")
